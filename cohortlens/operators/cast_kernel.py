@@ -1,0 +1,88 @@
+"""The sequential CAST loop on one dense block, run inside a grouped pandas task.
+
+This module is shipped to the Python workers by value, so the tasks run
+without the package being installed on the executors.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+TOLERANCE = 1e-9
+
+
+def cast_dense(sim: np.ndarray, threshold: float, tol: float = TOLERANCE, max_steps: int | None = None) -> np.ndarray:
+    """CAST on a dense symmetric matrix; returns a cluster index per row (0, 1, ...)."""
+    n = sim.shape[0]
+    unassigned = np.ones(n, dtype=bool)
+    labels = np.full(n, -1, dtype=np.int64)
+    limit = max_steps if max_steps is not None else 10 * n * n + 100
+    cluster, steps = 0, 0
+    while unassigned.any():
+        open_ = np.zeros(n, dtype=bool)
+        aff = np.zeros(n)
+        size = 0
+        while True:
+            changed = False
+            while unassigned.any():
+                cand = np.flatnonzero(unassigned)
+                j = cand[np.argmax(aff[cand])]
+                if aff[j] >= threshold * size - tol:
+                    unassigned[j], open_[j] = False, True
+                    size += 1
+                    aff += sim[j]
+                    changed = True
+                    steps += 1
+                else:
+                    break
+            while size > 0:
+                mem = np.flatnonzero(open_)
+                j = mem[np.argmin(aff[mem])]
+                if aff[j] < threshold * size - tol:
+                    open_[j], unassigned[j] = False, True
+                    size -= 1
+                    aff -= sim[j]
+                    changed = True
+                    steps += 1
+                else:
+                    break
+            if steps > limit:
+                raise RuntimeError("CAST exceeded its step limit")
+            if not changed:
+                break
+        if size == 0:
+            # Defensive: a matrix without unit diagonal may leave the cluster empty.
+            cand = np.flatnonzero(unassigned)
+            open_[cand[0]] = True
+            unassigned[cand[0]] = False
+        labels[open_] = cluster
+        cluster += 1
+    return labels
+
+
+def cast_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    threshold = float(pdf["threshold"].iloc[0])
+    ids = np.unique(np.concatenate([pdf["id1"].to_numpy(), pdf["id2"].to_numpy()]))
+    pos = {v: i for i, v in enumerate(ids)}
+    n = len(ids)
+    sim = np.zeros((n, n))
+    r = np.fromiter((pos[v] for v in pdf["id1"]), dtype=np.int64, count=len(pdf))
+    c = np.fromiter((pos[v] for v in pdf["id2"]), dtype=np.int64, count=len(pdf))
+    sim[r, c] = pdf["sim"].to_numpy(dtype=float)
+    labels = cast_dense(sim, threshold)
+    # Label each cluster by its smallest member id, so labels are global.
+    heads = {}
+    for i, lab in enumerate(labels):
+        heads.setdefault(lab, ids[i])
+    return pd.DataFrame({
+        "threshold": threshold,
+        "id": ids,
+        "head": [heads[lab] for lab in labels],
+    })
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -88,14 +88,18 @@ def aligned_vectors(qcalls: DataFrame, patients: DataFrame | None = None) -> Dat
     sparse = entries.groupBy("patient").agg(F.collect_list("k").alias("ks"))
     members = alleles.select("patient").distinct()
     ks = F.coalesce(F.col("ks"), F.array().cast("array<bigint>"))
+    # The width is staged as a column first: a subquery may not sit inside a
+    # higher-order function.
+    staged = members.join(sparse, "patient", "left").select("patient", ks.alias("ks"), (width * F.lit(4)).alias("_w"))
+    ks = F.col("ks")
     # Dense vector in O(width log width): the missing slots as zeros, the set
     # slots as ones, sorted by slot index.
-    missing = F.array_except(F.sequence(F.lit(0).cast("bigint"), width * F.lit(4) - F.lit(1)), ks)
+    missing = F.array_except(F.sequence(F.lit(0).cast("bigint"), F.col("_w") - F.lit(1)), ks)
     entries_arr = F.concat(
         F.transform(missing, lambda i: F.struct(i.alias("k"), F.lit(0.0).alias("v"))),
         F.transform(ks, lambda i: F.struct(i.alias("k"), F.lit(1.0).alias("v"))),
     )
-    dense = members.join(sparse, "patient", "left").select(
+    dense = staged.select(
         F.col("patient").alias("id"),
         F.transform(F.array_sort(entries_arr), lambda e: e["v"]).alias("features"),
     )
