@@ -374,3 +374,11 @@ def pca_project(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     v = clinical_vectors(spark, data_dir)
     model = PCA.fit(v, k, 6)
     return PCA.project(model, v, ["visit_id", "label"])
+
+
+def lloyd_rand_index(spark: SparkSession, data_dir: str, k: int = K_DEFAULT, rounds: int = 3) -> DataFrame:
+    """Flagship: Lloyd K-Means on standardised CADD statistics, Rand index vs the cohort label."""
+    from ..operators.evaluate import rand_index
+
+    assignment = kmeans_lloyd(spark, data_dir, k, rounds)
+    return rand_index(assignment.withColumn("label", prefix_label("id")))
