@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import predicates as P
 from ..functions.encoding import IMPACTS, cohort_of
+from ..session import cut_lineage
 from .ids import dense_ids
 
 # Allele slots of the one-hot encoding, in feature order.
@@ -152,12 +153,20 @@ def cadd_vectors(stats: DataFrame) -> DataFrame:
 
 
 def standardise_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(x - mean) / sample std per column across rows; 0.0 when the std is 0 or undefined."""
+    """(x - mean) / sample std per column across rows; 0.0 when the std is 0 or undefined.
+
+    All means and deviations come from one aggregate, a single scalar subquery
+    that Spark evaluates once however many columns refer to it.
+    """
+    cols = [c for c in df.columns if c in columns]
+    moments = df.agg(
+        F.struct(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)], *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(cols)])
+    ).scalar()
+    index = {c: i for i, c in enumerate(cols)}
     out = []
     for c in df.columns:
-        if c in columns:
-            mean = df.agg(F.avg(c)).scalar()
-            std = df.agg(F.stddev_samp(c)).scalar()
+        if c in index:
+            mean, std = moments.getField(f"m{index[c]}"), moments.getField(f"s{index[c]}")
             z = F.when(F.coalesce(std, F.lit(0.0)) > F.lit(0.0), (F.col(c) - mean) / std).otherwise(F.lit(0.0))
             out.append(z.alias(c))
         else:
@@ -200,8 +209,10 @@ def cadd_features_both(calls: DataFrame, chromosome: str = "22") -> DataFrame:
 def standardised_cadd_vectors(calls: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
     """(id, features): standardised [cadd_mean, cadd_var, n_high] of rare scored pairs."""
     rows = calls if rejects is None else calls.join(rejects.select("patient"), "patient", "left_anti")
-    stats = cadd_statistics(score_pairs(rows))
-    z = standardise_columns(stats.withColumn("n_high", F.col("n_high").cast("double")), ["cadd_mean", "cadd_var", "n_high"])
+    # One row per patient: materialised so that the moments and the scaling
+    # read it instead of aggregating the calls twice.
+    stats = cut_lineage(cadd_statistics(score_pairs(rows)).withColumn("n_high", F.col("n_high").cast("double")))
+    z = standardise_columns(stats, ["cadd_mean", "cadd_var", "n_high"])
     return cadd_vectors(z)
 
 
@@ -209,7 +220,7 @@ def cadd_impact_vectors(calls: DataFrame, rejects: DataFrame | None = None) -> D
     """(id, features): standardised CADD statistics then four unscaled impact counts (7 entries)."""
     rows = calls if rejects is None else calls.join(rejects.select("patient"), "patient", "left_anti")
     pairs = score_pairs(rows)
-    stats = cadd_statistics(pairs).withColumn("n_high", F.col("n_high").cast("double"))
+    stats = cut_lineage(cadd_statistics(pairs).withColumn("n_high", F.col("n_high").cast("double")))
     z = standardise_columns(stats, ["cadd_mean", "cadd_var", "n_high"])
     impacts = impact_counts(pairs)
     joined = z.join(impacts.withColumnRenamed("n_high", "i_high"), "patient")

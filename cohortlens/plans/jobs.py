@@ -21,7 +21,7 @@ from ..operators import pairs as PR
 from ..operators import profile as G
 from ..operators import select as B
 from ..operators.ids import dense_ids
-from ..session import output_path
+from ..session import cut_lineage, output_path
 from ..sources import sinks
 from .inputs import cadd_points, clinical_vectors, quality_calls, table
 
@@ -135,7 +135,9 @@ def sparse_variant_similarity(alleles: DataFrame, patients: DataFrame) -> DataFr
     leaving them out loses nothing.  When every pair shares a position they
     are all listed.
     """
-    stats = PR.variant_mismatch_share(alleles)
+    # The pair table feeds three statistics and both halves of the matrix:
+    # materialise it once instead of re-running the pair join for each use.
+    stats = cut_lineage(PR.variant_mismatch_share(alleles))
     n = patients.agg(F.count(F.lit(1))).scalar()
     listed = stats.agg(F.count(F.lit(1))).scalar()
     top = stats.agg(F.max("dist")).scalar()

@@ -21,6 +21,7 @@ from ..operators import pairs as PR
 from ..operators import pca as PCA
 from ..operators import select as B
 from ..operators.ids import dense_ids
+from ..session import cut_lineage
 from .inputs import cadd_points, clinical_rows, clinical_vectors, quality_calls, raw_cadd_points, table
 
 # Weights of the clinical distance: temperature, then the five symptoms in order.
@@ -327,7 +328,7 @@ def shared_allele_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dbscan_assign(spark: SparkSession, data_dir: str, eps: float = EPS, min_points: int = MIN_POINTS) -> DataFrame:
-    pts = cadd_points(spark, data_dir)
+    pts = cut_lineage(cadd_points(spark, data_dir))
     fitted = pts.where(is_disease("id"))
     new = pts.where(~is_disease("id"))
     clustering = D.dbscan(fitted, eps, min_points)
