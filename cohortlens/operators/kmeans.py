@@ -8,6 +8,8 @@ no join with the centre table is needed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -96,15 +98,20 @@ def fit_centres(points: DataFrame, k: int, max_iter: int = 20, seed: int = 1, fe
     return model_centres(model, points.sparkSession)
 
 
-def best_of(points: DataFrame, k: int, runs: int = 5, max_iter: int = 20, seed: int = 1, key: str = "id", features: str = "features") -> DataFrame:
-    """Fit once per seed and keep the assignment of the lowest training cost."""
-    best_model, best_cost = None, None
-    for r in range(runs):
-        model = fit(points, k, max_iter, seed + r, features)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best_model, best_cost = model, cost
-    return predict(best_model, points, key, features)
+def best_of(points: DataFrame, k: int, runs: int = 5, max_iter: int = 20, seed: int = 1, key: str = "id", features: str = "features", parallel: int = 5) -> DataFrame:
+    """Fit once per seed and keep the assignment of the lowest training cost (ties: first seed).
+
+    The input is materialised once and the seeded fits are submitted as
+    concurrent Spark jobs, so a small input does not pay for the fits one after
+    another and a large one is derived from its source only once.
+    """
+    data = cut_lineage(points.select(key, features))
+    seeds = [seed + r for r in range(runs)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, runs))) as pool:
+        models = list(pool.map(lambda s: fit(data, k, max_iter, s, features), seeds))
+    costs = [m.summary.trainingCost for m in models]
+    best = min(range(runs), key=lambda r: (costs[r], r))
+    return predict(models[best], data, key, features)
 
 
 def small_cluster_members(assignment: DataFrame, limit: int, key: str = "id") -> DataFrame:

@@ -6,9 +6,9 @@ tiles it meets, and joined on the tile pair.  Every join key then carries at
 most ``(n / t)^2`` pairs, the shuffle grows as ``n * t`` and no broadcast of
 an unbounded side is needed.
 
-Variant distances never build dense alleles per pair: an inverted index
-(equi-join of patients on the position they share) counts shared and matching
-positions, so the cost follows co-occurring positions rather than n^2 x L.
+Variant distances never build alleles per pair: shared and matching
+positions are a sparse Gram matrix, counted per (patient block pair,
+position chunk) with dense matrix products in grouped pandas tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vectors import Distance, euclidean
+from .gram_kernel import SCHEMA as GRAM_SCHEMA
+from .gram_kernel import block_counts
+from .ids import dense_ids
 
 
 def _tiles(df: DataFrame, tiles: int | None) -> int:
@@ -128,70 +131,50 @@ def alleles_per_position(quality_calls: DataFrame) -> DataFrame:
     return quality_calls.groupBy("patient", "pos").agg(F.min("alternative").alias("allele"))
 
 
-def pairs_within_groups(
-    rows: DataFrame,
-    group_cols: Sequence[str],
-    key: str,
-    payload: Sequence[str] = (),
-    chunk: int = 1024,
-) -> DataFrame:
-    """Unordered pairs (key1 < key2) of rows sharing the values of ``group_cols``.
-
-    A group of c rows is split into ceil(c / chunk) tiles by a hash of the key;
-    a row is copied only to the tile pairs it belongs to, so a hot group (a
-    variant carried by a third of all patients) is spread over many tasks and
-    no task sees more than chunk x chunk candidate pairs.  Small groups are not
-    copied at all.
-    """
-    group_cols = list(group_cols)
-    sizes = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_c"))
-    tagged = rows.join(sizes, on=group_cols).withColumn(
-        "_t", F.greatest(F.lit(1), F.ceil(F.col("_c") / F.lit(chunk)).cast("int"))
-    )
-    tagged = tagged.withColumn("_tile", F.pmod(F.xxhash64(F.col(key)), F.col("_t")).cast("int"))
-    cols = [key, *payload]
-    left = tagged.select(
-        *group_cols,
-        *[F.col(c).alias(f"{c}1") for c in cols],
-        F.col("_tile").alias("_a"),
-        F.explode(F.sequence(F.col("_tile"), F.col("_t") - F.lit(1))).alias("_b"),
-    )
-    right = tagged.select(
-        *group_cols,
-        *[F.col(c).alias(f"{c}2") for c in cols],
-        F.explode(F.sequence(F.lit(0), F.col("_tile"))).alias("_a"),
-        F.col("_tile").alias("_b"),
-    )
-    joined = left.join(right, on=[*group_cols, "_a", "_b"]).where(
-        (F.col("_a") != F.col("_b")) | (F.col(f"{key}1") < F.col(f"{key}2"))
-    )
-    swap = F.col(f"{key}1") > F.col(f"{key}2")
-    return joined.select(
-        *group_cols,
-        *[F.when(swap, F.col(f"{c}2")).otherwise(F.col(f"{c}1")).alias(f"{c}1") for c in cols],
-        *[F.when(swap, F.col(f"{c}1")).otherwise(F.col(f"{c}2")).alias(f"{c}2") for c in cols],
-    )
-
-
-def shared_position_stats(alleles: DataFrame, chunk: int = 1024) -> DataFrame:
+def shared_position_stats(alleles: DataFrame, block: int | None = None, width: int = 32768) -> DataFrame:
     """(id1, id2, u, m) for patients sharing at least one position, id1 < id2.
 
     u = positions held by either, m = shared positions with equal allele.
-    Shared positions are counted per pair with partial aggregation after the
-    hot-group-safe self join on position.
+    Patients are numbered in name order and cut into blocks of ``block``;
+    positions are hashed into chunks of about ``width``.  Every (block pair,
+    chunk) is one grouped pandas task that counts with two dense 0/1 matrix
+    products, so a position carried by most patients costs matrix work, not
+    a list of all its patient pairs, and a task holds at most
+    block x width cells per matrix however the calls are skewed.
     """
-    counts = alleles.groupBy("patient").agg(F.count(F.lit(1)).alias("n"))
-    pairs = pairs_within_groups(alleles, ["pos"], key="patient", payload=["allele"], chunk=chunk)
-    shared = pairs.groupBy(F.col("patient1").alias("id1"), F.col("patient2").alias("id2")).agg(
-        F.count(F.lit(1)).alias("shared"),
-        F.count_if(F.col("allele1") == F.col("allele2")).alias("m"),
+    ids = dense_ids(alleles, "patient", id_column="pid")
+    n_patients = ids.count()
+    n_positions = alleles.select("pos").distinct().count()
+    b = block or max(16, min(512, math.ceil(n_patients / 8)))
+    n_blocks = max(1, math.ceil(n_patients / b))
+    chunks = max(1, math.ceil(n_positions / width))
+    rows = alleles.join(ids, "patient").select(
+        "pid",
+        "pos",
+        "allele",
+        F.floor(F.col("pid") / F.lit(b)).cast("int").alias("blk"),
+        F.pmod(F.xxhash64("pos"), F.lit(chunks)).cast("int").alias("chunk"),
+    )
+    # A block's rows go left to the pairs (blk, j >= blk) and right to (i < blk, blk).
+    left = rows.select(
+        F.col("blk").alias("bi"), F.explode(F.sequence(F.col("blk"), F.lit(n_blocks - 1))).alias("bj"),
+        "chunk", F.lit(0).alias("side"), "pid", "pos", "allele",
+    )
+    right = rows.where(F.col("blk") > 0).select(
+        F.explode(F.sequence(F.lit(0), F.col("blk") - F.lit(1))).alias("bi"), F.col("blk").alias("bj"),
+        "chunk", F.lit(1).alias("side"), "pid", "pos", "allele",
     )
-    c1 = counts.select(F.col("patient").alias("id1"), F.col("n").alias("n1"))
-    c2 = counts.select(F.col("patient").alias("id2"), F.col("n").alias("n2"))
-    return (
-        shared.join(c1, "id1")
-        .join(c2, "id2")
-        .select("id1", "id2", (F.col("n1") + F.col("n2") - F.col("shared")).alias("u"), "m")
+    counted = left.unionByName(right).groupBy("bi", "bj", "chunk").applyInPandas(block_counts, GRAM_SCHEMA)
+    if chunks > 1:
+        counted = counted.groupBy("id1", "id2").agg(F.sum("shared").alias("shared"), F.sum("m").alias("m"))
+    sizes = alleles.groupBy("patient").agg(F.count(F.lit(1)).alias("n")).join(ids, "patient")
+    s1 = sizes.select(F.col("pid").alias("id1"), F.col("patient").alias("p1"), F.col("n").alias("n1"))
+    s2 = sizes.select(F.col("pid").alias("id2"), F.col("patient").alias("p2"), F.col("n").alias("n2"))
+    return counted.join(s1, "id1").join(s2, "id2").select(
+        F.col("p1").alias("id1"),
+        F.col("p2").alias("id2"),
+        (F.col("n1") + F.col("n2") - F.col("shared")).alias("u"),
+        F.col("m"),
     )
 
 

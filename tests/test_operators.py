@@ -250,28 +250,19 @@ def test_pca_matches_numpy(spark):
         assert proj[i] == pytest.approx(tuple(row @ pc[:, :2]), abs=1e-9)
 
 
-def test_pairs_within_hot_group_are_complete_and_unique(spark):
-    # Group "hot" holds 40 of 47 rows; chunk 8 splits it over many tiles.
-    rows = [("hot", i) for i in range(40)] + [("cold", i) for i in range(5)] + [("single", 7), ("pair", 1)]
-    rows += [("pair", 2)]
-    df = spark.createDataFrame(rows, "g STRING, k INT")
-    got = [(r["g"], r["k1"], r["k2"]) for r in PR.pairs_within_groups(df, ["g"], key="k", chunk=8).collect()]
-    want = []
-    for g in {"hot", "cold", "single", "pair"}:
-        ks = sorted(k for gg, k in rows if gg == g)
-        want += [(g, a, b) for a, b in itertools.combinations(ks, 2)]
-    assert sorted(got) == sorted(want)
-
-
-def test_shared_position_stats_match_sets(spark):
+@pytest.mark.parametrize("block,width", [(2, 4), (3, 1000), (None, 32768)])
+def test_shared_position_stats_match_sets(spark, block, width):
     rng = random.Random(12)
     calls = {}
-    for p in ["p1", "p2", "p3", "p4", "p5"]:
+    for p in ["p1", "p2", "p3", "p4", "p5", "p7", "p8"]:
         for pos in rng.sample(range(30), 12):
             calls[(p, pos)] = rng.choice(["A", "C"])
+    for p in ["p1", "p2", "p3", "p4", "p5", "p7", "p8"]:
+        calls[(p, 500)] = "T"  # a position every patient but one carries
     calls[("p6", 1000)] = "G"  # shares nothing
     df = spark.createDataFrame([(p, pos, a) for (p, pos), a in calls.items()], "patient STRING, pos INT, allele STRING")
-    got = {(r["id1"], r["id2"]): (r["u"], r["m"]) for r in PR.shared_position_stats(df, chunk=2).collect()}
+    stats = PR.shared_position_stats(df, block=block, width=width)
+    got = {(r["id1"], r["id2"]): (r["u"], r["m"]) for r in stats.collect()}
     pats = sorted({p for p, _ in calls})
     want = {}
     for a, b in itertools.combinations(pats, 2):
