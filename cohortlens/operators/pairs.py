@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vectors import Distance, euclidean
+from ..session import cut_lineage
 from .gram_kernel import SCHEMA as GRAM_SCHEMA
 from .gram_kernel import block_counts
 from .ids import dense_ids
@@ -243,8 +244,10 @@ def scale_max_min(raw: DataFrame, value: str = "raw", out: str = "sim") -> DataF
 def similarity_from_distance(distances: DataFrame, elements: DataFrame, key: str = "id") -> DataFrame:
     """Full ordered matrix: raw = -dist off the diagonal, 0 on it, scaled by the minimum.
 
-    ``distances`` holds one row per unordered pair (id1 < id2).
+    ``distances`` holds one row per unordered pair (id1 < id2).  It is read for
+    both halves and for the minimum, so it is materialised once first.
     """
+    distances = cut_lineage(distances)
     forward = distances.select("id1", "id2", (-F.col("dist")).alias("raw"))
     backward = distances.select(F.col("id2").alias("id1"), F.col("id1").alias("id2"), (-F.col("dist")).alias("raw"))
     diag = elements.select(F.col(key).alias("id1"), F.col(key).alias("id2"), F.lit(0.0).alias("raw"))

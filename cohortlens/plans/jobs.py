@@ -94,7 +94,7 @@ def _write_matrix(spark: SparkSession, elements: DataFrame, matrix_by_name: Data
 def variant_similarity_matrix(spark: SparkSession, data_dir: str, n: int = COHORT_SIZE, output_dir: str | None = None) -> DataFrame:
     """Scaled variant similarity of the first n non-rejected quality patients, all ordered pairs."""
     q, patients = _non_rejected_quality_patients(spark, data_dir)
-    cohort = B.first_n(patients, "patient", n)
+    cohort = cut_lineage(B.first_n(patients, "patient", n))
     alleles = PR.alleles_per_position(q.join(cohort, "patient", "left_semi"))
     dist = PR.dense_variant_distance(alleles, cohort)
     sim = PR.similarity_from_distance(dist, cohort, key="patient")
