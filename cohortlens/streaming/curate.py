@@ -41,10 +41,14 @@ def curate_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_
     columns = [f.name for f in VARIANT_CALLS.fields]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_ok", valid_call())
-        L.write_batch(flagged.where(~F.col("_ok")).drop("_ok"), quarantine, batch_id)
-        valid = flagged.where(F.col("_ok")).select(*columns)
-        L.write_batch(L.pick_per_key(valid, "call_id", ["loaded_at"], latest=True).select(*columns), changes, batch_id)
+        # Both writes read the micro-batch: keep it for the span of this call only.
+        flagged = batch.withColumn("_ok", valid_call()).persist()
+        try:
+            L.write_batch(flagged.where(~F.col("_ok")).drop("_ok"), quarantine, batch_id)
+            valid = flagged.where(F.col("_ok")).select(*columns)
+            L.write_batch(L.pick_per_key(valid, "call_id", ["loaded_at"], latest=True).select(*columns), changes, batch_id)
+        finally:
+            flagged.unpersist()
 
     stream = L.file_stream(spark, source, VARIANT_CALLS, max_files_per_trigger)
     L.run(stream, handle, f"{out_dir}/_checkpoint")
