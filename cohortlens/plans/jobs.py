@@ -127,6 +127,31 @@ def kmeans_cohort_clustering(
     return back
 
 
+def kmeans_phenotype_profile(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int = 20, limit: int = 0, seed: int = 1) -> DataFrame:
+    """Phenotype profile of the K-Means clusters of the cohort's CADD statistics.
+
+    The clustering is the one of ``kmeans_cohort_clustering`` (non-rejected
+    patients, outlier pruning).  Per cluster: members, the mean number of
+    terms on their latest phenotype record (0 without one) and the term
+    carried by most members, ties to the smallest term.  Members are counted,
+    not listed, so a cluster of any size is one row.
+    Returns (cluster, n_members, avg_terms, top_term, top_term_count).
+    """
+    pts = cadd_points(spark, data_dir, without_rejects=True)
+    assignment, _ = K.pruned(pts, k, limit, max_iter, seed)
+    members = assignment.select(F.col("id").alias("patient"), "cluster")
+    terms = G.latest_terms(table(spark, data_dir, "phenotype_records"))
+    spread = G.avg_terms(terms, members)
+    top = G.top_term(G.term_counts(terms, members))
+    return spread.join(top, "cluster", "left").select(
+        "cluster",
+        F.col("n_patients").alias("n_members"),
+        "avg_terms",
+        "top_term",
+        F.col("top_term_count").cast("bigint").alias("top_term_count"),
+    )
+
+
 def sparse_variant_similarity(alleles: DataFrame, patients: DataFrame) -> DataFrame:
     """(id1, id2, sim) over ordered pairs sharing a position plus the diagonal, scaled exactly.
 
