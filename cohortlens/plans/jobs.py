@@ -8,7 +8,7 @@ storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.encoding import cohort_of, is_disease, prefix_label
@@ -152,6 +152,28 @@ def kmeans_phenotype_profile(spark: SparkSession, data_dir: str, k: int = 5, max
     )
 
 
+def kmeans_population_profile(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int = 20, limit: int = 0, seed: int = 1) -> DataFrame:
+    """Population make-up of the K-Means clusters of the cohort's CADD statistics.
+
+    Same clustering as ``kmeans_phenotype_profile``.  Per (cluster,
+    population) of members with a population panel row: the member count,
+    its share of the cluster's panel members and of the population's members.
+    Returns (cluster, population, n, cluster_share, population_share).
+    """
+    pts = cadd_points(spark, data_dir, without_rejects=True)
+    assignment, _ = K.pruned(pts, k, limit, max_iter, seed)
+    panel = table(spark, data_dir, "population_panel").select(F.col("individual_id").alias("id"), "population").distinct()
+    counts = assignment.join(panel, "id").groupBy("cluster", "population").agg(F.count(F.lit(1)).alias("n"))
+    # Both windows see at most one row per (cluster, population): no member rows.
+    by_cluster = F.sum("n").over(Window.partitionBy("cluster"))
+    by_population = F.sum("n").over(Window.partitionBy("population"))
+    return counts.select(
+        "cluster", "population", "n",
+        (F.col("n") / by_cluster).alias("cluster_share"),
+        (F.col("n") / by_population).alias("population_share"),
+    )
+
+
 def sparse_variant_similarity(alleles: DataFrame, patients: DataFrame) -> DataFrame:
     """(id1, id2, sim) over ordered pairs sharing a position plus the diagonal, scaled exactly.
 

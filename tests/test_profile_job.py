@@ -31,3 +31,19 @@ def test_kmeans_phenotype_profile_matches_python_counts(spark, tiny):
             assert (row["top_term"], row["top_term_count"]) == best
         else:
             assert row["top_term"] is None
+
+
+def test_kmeans_population_profile_matches_python_counts(spark, tiny):
+    got = {(r["cluster"], r["population"]): r for r in J.kmeans_population_profile(spark, tiny).collect()}
+    assignment, _ = K.pruned(cadd_points(spark, tiny, without_rejects=True), 5, 0, 20, 1)
+    cluster_of = {r["id"]: r["cluster"] for r in assignment.collect()}
+    panel = {(r["individual_id"], r["population"]) for r in table(spark, tiny, "population_panel").collect()}
+    pairs = Counter((cluster_of[p], pop) for p, pop in panel if p in cluster_of)
+    assert set(got) == set(pairs)
+    for (c, pop), n in pairs.items():
+        in_cluster = sum(v for (c2, _), v in pairs.items() if c2 == c)
+        in_population = sum(v for (_, p2), v in pairs.items() if p2 == pop)
+        row = got[(c, pop)]
+        assert row["n"] == n
+        assert row["cluster_share"] == pytest.approx(n / in_cluster)
+        assert row["population_share"] == pytest.approx(n / in_population)
