@@ -47,7 +47,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", m
     e = cut_lineage(_undirected(edges))
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # One action over both differences: any row found means the edges moved.
+        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
         e = nxt
         if changed == 0:
             break
