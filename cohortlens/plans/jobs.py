@@ -174,6 +174,20 @@ def kmeans_population_profile(spark: SparkSession, data_dir: str, k: int = 5, ma
     )
 
 
+def kmeans_dbi(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int = 20, limit: int = 0, seed: int = 1) -> DataFrame:
+    """Davies-Bouldin style index (Manhattan) of the K-Means clusters of the cohort.
+
+    Same clustering as ``kmeans_phenotype_profile``, scored on the same
+    standardised [cadd_mean, cadd_var, n_high] vectors it was fitted on.
+    Returns one row (k, dbi, dbi_mean); a lower index means tighter, better
+    separated clusters, which is what picking k compares.
+    """
+    pts = cadd_points(spark, data_dir, without_rejects=True)
+    assignment, _ = K.pruned(pts, k, limit, max_iter, seed)
+    vectors = assignment.join(pts, "id").select("id", "cluster", "features")
+    return E.dbi(vectors, dims=3).select(F.lit(k).alias("k"), "dbi", "dbi_mean")
+
+
 def sparse_variant_similarity(alleles: DataFrame, patients: DataFrame) -> DataFrame:
     """(id1, id2, sim) over ordered pairs sharing a position plus the diagonal, scaled exactly.
 

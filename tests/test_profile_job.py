@@ -47,3 +47,32 @@ def test_kmeans_population_profile_matches_python_counts(spark, tiny):
         assert row["n"] == n
         assert row["cluster_share"] == pytest.approx(n / in_cluster)
         assert row["population_share"] == pytest.approx(n / in_population)
+
+
+def test_kmeans_dbi_matches_python(spark, tiny):
+    got = J.kmeans_dbi(spark, tiny).first()
+    pts = cadd_points(spark, tiny, without_rejects=True)
+    assignment, _ = K.pruned(pts, 5, 0, 20, 1)
+    cluster_of = {r["id"]: r["cluster"] for r in assignment.collect()}
+    vec = {r["id"]: list(r["features"]) for r in pts.collect()}
+    groups = {}
+    for p, c in cluster_of.items():
+        groups.setdefault(c, []).append(vec[p])
+
+    def manhattan(a, b):
+        return sum(abs(x - y) for x, y in zip(a, b))
+
+    cent = {c: [sum(col) / len(m) for col in zip(*m)] for c, m in groups.items()}
+    spread = {c: sum(manhattan(v, cent[c]) for v in m) / len(m) for c, m in groups.items()}
+    worst = {}
+    for i in groups:
+        for j in groups:
+            m = manhattan(cent[i], cent[j])
+            if i != j and m > 0:
+                worst[i] = max(worst.get(i, float("-inf")), (spread[i] + spread[j]) / m)
+    assert got["k"] == 5
+    if worst:
+        assert got["dbi"] == pytest.approx(max(worst.values()))
+        assert got["dbi_mean"] == pytest.approx(sum(worst.values()) / len(worst))
+    else:
+        assert got["dbi"] is None
