@@ -124,6 +124,17 @@ def cluster_report(assignment: DataFrame, vectors: DataFrame, impacts: DataFrame
     )
 
 
+def sizes_with_small_members(assignment: DataFrame, key: str = "id", list_below: int = 20) -> DataFrame:
+    """(cluster, n, members): members listed only for clusters of fewer than ``list_below``.
+
+    The report prints members of small clusters only, so only those are
+    collected; a cluster of any size otherwise stays a count.
+    """
+    sizes = cluster_sizes(assignment)
+    small = assignment.join(sizes.where(F.col("n") < F.lit(list_below)).select("cluster"), "cluster", "left_semi")
+    return sizes.join(cluster_members(small, key=key), "cluster", "left")
+
+
 def report_lines(sizes_members: DataFrame, noun: str = "patient", list_below: int = 20) -> DataFrame:
     """(line_no, line): 'Cluster <c>: <n> patient(s)' and ' : members' for small clusters.
 

@@ -36,9 +36,7 @@ def _non_rejected_quality_patients(spark: SparkSession, data_dir: str) -> tuple[
 
 
 def _report(assignment: DataFrame, key: str, path: str, noun: str = "patient") -> str:
-    sizes = G.cluster_sizes(assignment)
-    members = G.cluster_members(assignment, key=key)
-    lines = G.report_lines(sizes.join(members, "cluster"), noun=noun)
+    lines = G.report_lines(G.sizes_with_small_members(assignment, key=key), noun=noun)
     return sinks.write_text_lines(lines, path)
 
 
