@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -11,6 +12,17 @@ from cohortlens.operators import profile as G
 from cohortlens.plans import jobs as J
 from cohortlens.plans.inputs import cadd_points, table
 
+from .conftest import data_root
+
+
+@pytest.fixture(params=["sf0.001", "odd"])
+def tiny(request):
+    """The smallest tables, and their copy with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} folder")
+    return path
+
 
 def test_kmeans_phenotype_profile_matches_python_counts(spark, tiny):
     got = {r["cluster"]: r for r in J.kmeans_phenotype_profile(spark, tiny).collect()}
