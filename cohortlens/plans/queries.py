@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import predicates as P
-from ..functions.encoding import SYMPTOMS, clean_terms, cohort_of, decision_label, is_disease, prefix_label, yes_no_flag
+from ..functions.encoding import SYMPTOMS, clean_terms, decision_label, is_disease, prefix_label, yes_no_flag
 from ..functions.vectors import euclidean, manhattan, pearson_minus_one, weighted_manhattan
 from ..operators import dbscan as D
 from ..operators import features as C
