@@ -84,8 +84,9 @@ def _write_matrix(spark: SparkSession, elements: DataFrame, matrix_by_name: Data
     matrix = matrix_by_name.join(e1, "id1").join(e2, "id2").select(
         F.col("e1").alias("id1"), F.col("e2").alias("id2"), "sim"
     )
-    sinks.write_matrix(elements, matrix, output_path(spark, name, output_dir))
-    _, back = sinks.read_matrix(spark, output_path(spark, name, output_dir))
+    path = output_path(spark, name, output_dir)
+    sinks.write_matrix(elements, matrix, path)
+    _, back = sinks.read_matrix(spark, path)
     return back
 
 

@@ -79,6 +79,12 @@ def output_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
+    """A new folder for one run's output ``name``: nothing already there is replaced."""
+    return f"{state_path(spark, name, output_dir)}/{unique_name('run')}"
+
+
+def state_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
+    """The stable folder of a stream's checkpoint and log, kept across runs."""
     root = (output_dir or output_root(spark)).rstrip("/")
     return f"{root}/{name}"
 

@@ -1,7 +1,7 @@
 """Sinks: feature and matrix tables (Parquet), text reports and CSV predictions.
 
-Tables are written with ``mode("overwrite")`` so that a rerun replaces the
-previous output instead of appending a second copy.  Single-file outputs
+Every write goes to a folder of its own run (see ``session.output_path``)
+and fails rather than replace anything already at the path.  Single-file outputs
 (a report, a CSV export) are ``repartition(1)`` after a sort: the upstream
 plan stays parallel and only the final write is one task.
 """
@@ -17,17 +17,18 @@ ELEMENTS_SCHEMA = "id BIGINT, name STRING"
 PREDICTIONS_HEADER = ["Patient ID", "Cluster ID"]
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> str:
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, replace: bool = False) -> str:
+    """Write Parquet to a new ``path``; ``replace`` is only for a path this same run wrote."""
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return path
 
 
-def write_features(features: DataFrame, path: str) -> str:
-    """Write (id, features[, ...]) vectors, replacing earlier output at ``path``."""
-    return write_table(features, path)
+def write_features(features: DataFrame, path: str, replace: bool = False) -> str:
+    """Write (id, features[, ...]) vectors to a new folder ``path`` (see ``write_table``)."""
+    return write_table(features, path, replace=replace)
 
 
 def read_features(spark: SparkSession, path: str, schema: str = FEATURES_SCHEMA) -> DataFrame:
@@ -56,7 +57,7 @@ def read_matrix(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
 def write_text_lines(lines: DataFrame, path: str, order: str = "line_no", text: str = "line") -> str:
     """One text file holding ``text`` in ``order``."""
-    lines.repartition(1).sortWithinPartitions(order).select(F.col(text).alias("value")).write.mode("overwrite").text(path)
+    lines.repartition(1).sortWithinPartitions(order).select(F.col(text).alias("value")).write.mode("errorifexists").text(path)
     return path
 
 
@@ -70,7 +71,7 @@ def write_predictions_csv(predictions: DataFrame, path: str, key: str = "id", cl
         F.col(key).cast("string").alias(PREDICTIONS_HEADER[0]),
         F.col(cluster).cast("int").alias(PREDICTIONS_HEADER[1]),
     )
-    out.repartition(1).sortWithinPartitions(PREDICTIONS_HEADER[0]).write.mode("overwrite").option("header", True).csv(path)
+    out.repartition(1).sortWithinPartitions(PREDICTIONS_HEADER[0]).write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 

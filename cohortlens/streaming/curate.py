@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.encoding import IMPACTS
-from ..session import output_path
+from ..session import state_path, unique_name
 from ..sources.tables import VARIANT_CALLS, table_path
 from . import keyed_log as L
 
@@ -58,13 +58,14 @@ def compact(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def curate_variant_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the call table, write quarantine and the curated table; return the curated table."""
-    out_dir = output_path(spark, "curated_calls", output_dir)
+    out_dir = state_path(spark, "curated_calls", output_dir)
     curate_stream(spark, table_path(data_dir, "variant_calls"), out_dir)
     curated = compact(spark, out_dir)
-    curated.write.mode("overwrite").parquet(f"{out_dir}/curated")
-    return spark.read.schema(VARIANT_CALLS).parquet(f"{out_dir}/curated")
+    path = f"{out_dir}/curated/{unique_name('run')}"
+    curated.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(VARIANT_CALLS).parquet(path)
 
 
 def quarantine(spark: SparkSession, output_dir: str | None = None) -> DataFrame:
-    out_dir = output_path(spark, "curated_calls", output_dir)
+    out_dir = state_path(spark, "curated_calls", output_dir)
     return L.read_log(spark, f"{out_dir}/quarantine", VARIANT_CALLS)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import output_path
+from ..session import state_path, unique_name
 from ..sources.tables import VARIANT_CALLS, table_path
 from . import keyed_log as L
 
@@ -44,8 +44,9 @@ def daily_table(arrivals: DataFrame, late_days: int = 7) -> DataFrame:
 
 
 def daily_call_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, late_days: int = 7) -> DataFrame:
-    out_dir = output_path(spark, "daily_call_load", output_dir)
+    out_dir = state_path(spark, "daily_call_load", output_dir)
     arrivals_stream(spark, table_path(data_dir, "variant_calls"), out_dir)
     table = daily_table(L.read_log(spark, f"{out_dir}/arrivals", ARRIVALS), late_days)
-    table.write.mode("overwrite").parquet(f"{out_dir}/daily")
-    return spark.read.schema("load_date DATE, n_calls BIGINT, n_late BIGINT").parquet(f"{out_dir}/daily")
+    path = f"{out_dir}/daily/{unique_name('run')}"
+    table.write.mode("errorifexists").parquet(path)
+    return spark.read.schema("load_date DATE, n_calls BIGINT, n_late BIGINT").parquet(path)

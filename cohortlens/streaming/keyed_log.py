@@ -30,7 +30,11 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
 
 
 def write_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
-    """Write one micro-batch into its own folder; a replay of the batch overwrites it."""
+    """Write one micro-batch into its own folder under the stream's log.
+
+    Only a replay of the same batch id (after a failure) meets an existing
+    folder, and that folder is this stream's own earlier attempt at the batch.
+    """
     df.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch={batch_id}")
 
 
