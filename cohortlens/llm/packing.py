@@ -25,34 +25,60 @@ PIECES = (
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
-class WordIds(dict):
-    """Token ids of single words as little-endian bytes, looked up once per distinct word.
+class WordIds:
+    """Token ids of texts as little-endian bytes, with the ids of each distinct word looked up once.
 
-    Holds for tokenizers that drop white space and never join two words.
+    Holds for tokenizers that drop white space and never join two words.  New
+    words go to the tokenizer together, with a control character between them
+    whose own id shows where each word's ids end.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, limit: int = 1_000_000):
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.bare = Tokenizer.from_file(path)  # for words of a-z, which need no normalising or further splitting
+        self.bare.normalizer = normalizers.Sequence([])
+        self.bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.limit = limit
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.asarray(ids, dtype="<u4").tobytes()
-
-    def of(self, text: str) -> bytes:
-        if any(c in text for c in _SEPARATORS):
-            return self.encode(text)
-        if len(self) > self.limit:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        self.known: dict[str, bytes] = {}
+        self.tails = {c: self.ids(c).tobytes() for c in ".,"}
+
+    def ids(self, text: str, tokenizer=None) -> np.ndarray:
+        encoded = (tokenizer or self.tokenizer).encode_batch_fast([text], add_special_tokens=False)
+        return np.asarray(encoded[0].ids, dtype="<u4")
+
+    def look_up(self, words: list[str], border: str, tokenizer) -> None:
+        ids = self.ids(f" {border} ".join([*words, ""]), tokenizer)
+        ends = np.flatnonzero(ids == self.ids(border)[0])
+        data = ids.tobytes()
+        for word, start, end in zip(words, [0, *(ends[:-1] + 1).tolist()], ends.tolist()):
+            self.known[word] = data[4 * start : 4 * end]
+
+    def learn(self, words: set[str]) -> None:
+        """Add words; what differs only in ASCII case or a last full stop or comma is tokenised once."""
+        plain = {}
+        for word in words:
+            core, tail = word.lower() if word.isascii() else word, b""
+            if core[-1] in self.tails and core[-2:-1].isalpha():
+                core, tail = core[:-1], self.tails[core[-1]]
+            plain[word] = core, tail
+        new = {core for core, _ in plain.values()}.difference(self.known)
+        bare = [w for w in new if w.isascii() and w.isalpha()]
+        self.look_up(bare, ".", self.bare)
+        self.look_up(list(new.difference(bare)), _SEPARATORS[-1], self.tokenizer)
+        for word, (core, tail) in plain.items():
+            self.known[word] = self.known[core] + tail
+
+    def of(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > self.limit:
+            self.known = {}
+        split = [None if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
+        new = set().union(*(w for w in split if w)).difference(self.known)
+        if new:
+            self.learn(new)
+        find = self.known.__getitem__
+        return [self.ids(t).tobytes() if w is None else b"".join(map(find, w)) for t, w in zip(texts, split)]
 
 
 def piece_lengths(n: int, width: int) -> list[int]:
@@ -87,8 +113,9 @@ def pack_documents(
             for at in range(0, table.num_rows, 512):
                 part = table.slice(at, 512)
                 columns: list[list] = [[] for _ in range(8)]
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = words.of(text or "") + end
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                for doc, ids in zip(part.column(0).to_pylist(), words.of(texts)):
+                    ids += end
                     total, start = len(ids) // 4, 0
                     for length in piece_lengths(total, width):
                         number, free = open_batches.get(length, (0, 0))
