@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import leak_search, license_align, ngram_join, packing, pii_bootstrap, quality_mil, quality_votes, secret_ledger
+from cohortlens.llm import leak_search, license_align, ngram_join, packing, pii_bootstrap, quality_mil, quality_votes, repeated_spans, secret_ledger
 from cohortlens.llm.spans import as_text, count_of
 
 
@@ -83,3 +83,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of documents whose four-word shingles overlap by 85 percent."""
     return ngram_join.similar_groups(read(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without 200-byte strings that occur more than once."""
+    kept = repeated_spans.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
