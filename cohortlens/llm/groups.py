@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def in_block_pairs(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
-    """``rows``, dealt and sorted by ``_part``: each pair of a group's members shares at least one part.
+def with_parts(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
+    """``rows`` with ``_part``: each pair of a group's members shares at least one part.
 
     A group of up to two blocks is one part.  A larger one is dealt into
     blocks by ``member``, and every pair of blocks is a part, so that no task
@@ -26,7 +26,16 @@ def in_block_pairs(rows: DataFrame, key: str, member: str, block: int) -> DataFr
     dealt = dealt.where("if(_blocks <= 2, _other = 0, _own <> _other)")
     pair = F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))
     dealt = dealt.withColumn("_part", F.when(F.col("_blocks") <= 2, F.xxhash64(key)).otherwise(pair))
-    return dealt.drop("count", "_blocks", "_own", "_other").repartition("_part").sortWithinPartitions("_part")
+    return dealt.drop("count", "_blocks", "_own", "_other")
+
+
+def by_part(rows: DataFrame) -> DataFrame:
+    """``rows`` in the order that ``whole_groups`` reads: no part is spread over tasks."""
+    return rows.repartition("_part").sortWithinPartitions("_part")
+
+
+def in_block_pairs(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
+    return by_part(with_parts(rows, key, member, block))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str = "_part") -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from cohortlens.llm.groups import in_block_pairs, whole_groups
+from cohortlens.llm.groups import by_part, whole_groups, with_parts
 from cohortlens.llm.textblocks import blocks, mix, text_bytes
 from cohortlens.session import cut_lineage
 
@@ -155,7 +155,8 @@ def repeated_spans(texts: DataFrame, size: int = 200, block: int = 4096) -> Data
     at_first, count, place = _unpacked()
     complete = marked.where("whole").select("tid", at_first.alias("start"), (at_first + count + size - 1).alias("end"))
 
-    wanted = marked.where("open").groupBy("tid").agg(F.collect_list(F.struct("probe", "at", "whole")).alias("wanted"))
+    dealt = with_parts(marked.where("open").select("probe", "tid", "at", "whole"), "probe", "at", block)
+    wanted = dealt.groupBy("tid").agg(F.collect_list(F.struct("_part", "at", "whole")).alias("wanted"))
     sources = texts.select("tid", "text").dropDuplicates(["tid"]).join(wanted, "tid")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,19 +164,18 @@ def repeated_spans(texts: DataFrame, size: int = 200, block: int = 4096) -> Data
             data, borders = text_bytes(part.column(1))
             lists = part.column(2)
             counts = np.diff(lists.offsets.to_numpy())
-            probe_, at_, whole_ = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
+            part_, at_, whole_ = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(3))
             owner = np.repeat(np.arange(part.num_rows), counts)
             lo = borders[owner] + (at_ >> 16)
             hi = lo + (at_ >> 8 & 255) + size - 1
             pieces = [data[a:b].tobytes() for a, b in zip(lo.tolist(), hi.tolist())]
             tid = part.column(0).to_numpy()[owner]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(probe_, pa.int64()), pa.array(tid, pa.int64()), pa.array(at_, pa.int64()), pa.array(whole_, pa.bool_()), pa.array(pieces, pa.binary())],
-                names=["probe", "tid", "at", "whole", "bytes"],
+                [pa.array(part_, pa.int64()), pa.array(tid, pa.int64()), pa.array(at_, pa.int64()), pa.array(whole_, pa.bool_()), pa.array(pieces, pa.binary())],
+                names=["_part", "tid", "at", "whole", "bytes"],
             )
 
-    pieces = sources.select("tid", "text", "wanted").mapInArrow(cut, "probe long, tid long, at long, whole boolean, bytes binary")
-    pieces = cut_lineage(pieces)
+    pieces = sources.select("tid", "text", "wanted").mapInArrow(cut, "_part long, tid long, at long, whole boolean, bytes binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, borders in whole_groups(batches):
@@ -198,7 +198,7 @@ def repeated_spans(texts: DataFrame, size: int = 200, block: int = 4096) -> Data
                 columns = [part.column("tid").to_numpy()[owner[starts]], first + step[starts], first + step[stops] + size]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["tid", "start", "end"])
 
-    partial = in_block_pairs(pieces, "probe", "at", block).mapInArrow(compare, "tid long, start long, end long")
+    partial = by_part(pieces).mapInArrow(compare, "tid long, start long, end long")
     return complete.unionByName(partial)
 
 
