@@ -209,8 +209,8 @@ def keep_one(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "address")
     alone = F.when(F.col("n_shingles") == 0, F.xxhash64("doc_id", "address"))
     first = groups.groupBy("component_id", alone.alias("alone")).agg(F.min(place).alias("of"))
-    kept = first.select(F.col("of.doc_id").alias("_kept_id"), F.col("of.address").alias("_kept_address"))
+    # One key for id and text: the join and the removal of repeated rows then share one shuffle of the texts.
+    kept = first.select(F.concat_ws(":", "of.address", "of.doc_id").alias("_key"))
     address = F.md5(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
-    rows = docs.withColumn("_address", address)
-    same = (F.col("_address") == F.col("_kept_address")) & F.col(id_col).cast("long").eqNullSafe(F.col("_kept_id"))
-    return rows.join(kept, same, "left_semi").dropDuplicates([id_col, "_address"]).drop("_address")
+    rows = docs.withColumn("_key", F.concat_ws(":", address, F.col(id_col).cast("long")))
+    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

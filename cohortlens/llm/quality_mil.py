@@ -81,20 +81,22 @@ class Model:
     scale: np.ndarray
     weights: dict[str, np.ndarray]
 
+    def standardised(self, x: np.ndarray) -> np.ndarray:
+        return np.clip((x - self.mean) / self.scale, -8, 8).astype(np.float32)
+
     def forward(self, x: np.ndarray, before: np.ndarray) -> dict[str, np.ndarray]:
         p, first = self.weights, before[:-1]
-        x = np.clip((x - self.mean) / self.scale, -8, 8)
-        h = np.tanh(x @ p["W"] + p["e"])
+        h = np.tanh(x @ p["W"].astype(np.float32) + p["e"])
         t, g = np.tanh(h @ p["V"]), _sigmoid(h @ p["U"])
         s = (t * g) @ p["w"]
         bag = np.repeat(np.arange(len(first)), np.diff(before))
         a = np.exp(s - np.maximum.reduceat(s, first)[bag])
         a = a / np.add.reduceat(a, first)[bag]
         z = np.add.reduceat(a[:, None] * h, first)
-        return {"x": x, "h": h, "t": t, "g": g, "a": a, "z": z, "bag": bag, "score": _sigmoid(z @ p["c"] + p["b"])}
+        return {"h": h, "t": t, "g": g, "a": a, "z": z, "bag": bag, "score": _sigmoid(z @ p["c"] + p["b"])}
 
     def score(self, x: np.ndarray, before: np.ndarray) -> np.ndarray:
-        return self.forward(x, before)["score"]
+        return self.forward(self.standardised(x), before)["score"]
 
 
 def fit(
@@ -107,6 +109,7 @@ def fit(
     model = Model(x.mean(0), x.std(0) + 0.01, p)
     m, v = ({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2))
     weight = weight / weight.sum()
+    x = model.standardised(x)
     for step in range(1, steps + 1):
         f = model.forward(x, before)
         d = (f["score"] - label) * weight
@@ -118,7 +121,7 @@ def fit(
         dg = ds[:, None] * p["w"] * f["t"] * f["g"] * (1 - f["g"])
         dh = (dh + dt @ p["V"].T + dg @ p["U"].T) * (1 - f["h"] ** 2)
         grad = {
-            "W": f["x"].T @ dh, "e": dh.sum(0), "V": f["h"].T @ dt, "U": f["h"].T @ dg,
+            "W": x.T @ dh.astype(np.float32), "e": dh.sum(0), "V": f["h"].T @ dt, "U": f["h"].T @ dg,
             "w": (f["t"] * f["g"]).T @ ds, "c": f["z"].T @ d, "b": np.array([d.sum()]),
         }
         for k in p:
