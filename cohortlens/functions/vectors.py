@@ -72,11 +72,6 @@ def mean_vector(col: str | Column, dims: int) -> Column:
     return F.array(*[F.avg(c[i]) for i in range(dims)])
 
 
-def sum_vector(col: str | Column, dims: int) -> Column:
-    c = _c(col)
-    return F.array(*[F.sum(c[i]) for i in range(dims)])
-
-
 def format_entries(col: str | Column, decimals: bool = True) -> Column:
     """Vector entries joined by ', '; integers without decimals when ``decimals`` is False."""
     c = _c(col)

@@ -39,21 +39,19 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.unionByName(out.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
     """(id, component): component = the smallest node id of the node's component.
 
     ``edges`` has columns (src, dst) over node ids; isolated nodes label themselves.
     """
     e = cut_lineage(_undirected(edges))
-    for _ in range(max_rounds):
+    while True:
         nxt = cut_lineage(_small_star(_large_star(e)))
         # One action over both differences: any row found means the edges moved.
         changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
         e = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = e.groupBy("u").agg(F.min("v").alias("mv")).select(
         F.col("u").alias(node), F.least(F.col("u"), F.col("mv")).alias("component")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,15 +120,17 @@ def small_cluster_members(assignment: DataFrame, limit: int, key: str = "id") ->
     return assignment.join(sizes.where(F.col("size") <= F.lit(limit)), "cluster").select(key, "cluster", "size")
 
 
-def pruned(points: DataFrame, k: int, limit: int = 0, max_iter: int = 20, seed: int = 1, max_rounds: int = 50, key: str = "id", features: str = "features") -> tuple[DataFrame, int]:
+def pruned(points: DataFrame, k: int, limit: int = 0, max_iter: int = 20, seed: int = 1, key: str = "id", features: str = "features") -> tuple[DataFrame, int]:
     """Fit, drop members of clusters of size <= limit, refit while some were dropped and n > k.
 
     Returns the final assignment (of the kept points only) and the number of
-    fits.  Raises when ``max_rounds`` fits did not settle.
+    fits.  Every round but the last drops at least one point, so the loop ends.
     """
     current = cut_lineage(points.select(key, features))
     n = current.count()
-    for rounds in range(1, max_rounds + 1):
+    rounds = 0
+    while True:
+        rounds += 1
         model = fit(current, k, max_iter, seed, features)
         assignment = cut_lineage(predict(model, current, key, features))
         outliers = small_cluster_members(assignment, limit, key)
@@ -140,8 +142,3 @@ def pruned(points: DataFrame, k: int, limit: int = 0, max_iter: int = 20, seed:
         if n <= k:
             # Too few points left to refit: keep the last fit's labels of the kept points.
             return assignment.join(current.select(key), key, "left_semi"), rounds
-    raise RuntimeError(f"outlier pruning did not settle in {max_rounds} fits")
-
-
-def to_vector_array(df: DataFrame, column: str) -> DataFrame:
-    return df.withColumn(column, vector_to_array(F.col(column)))

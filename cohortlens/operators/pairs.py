@@ -14,9 +14,8 @@ position chunk) with dense matrix products in grouped pandas tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.vectors import Distance, euclidean
@@ -29,13 +28,19 @@ from .ids import dense_ids
 def _tiles(df: DataFrame, tiles: int | None) -> int:
     if tiles:
         return max(1, int(tiles))
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    # t tiles give t(t+1)/2 tile pairs; aim for about two tile pairs per shuffle partition.
-    return max(1, int(math.ceil((math.sqrt(16 * parts + 1) - 1) / 2)))
+    # About a thousand elements a tile: a task makes at most a million or so pairs, and
+    # the number of tasks follows the elements.  Small inputs still use several tasks.
+    n = df.count()
+    return max(1, math.ceil(n / 1000), min(4, math.ceil(n / 50)))
 
 
-def _suffixed(df: DataFrame, suffix: str, tile: Column, keep: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(c).alias(f"{c}{suffix}") for c in keep], tile.alias("_t"))
+def _on_tiles(left: DataFrame, right: DataFrame, parts: int) -> DataFrame:
+    """Join on the tile pair, with a number of partitions that AQE does not merge.
+
+    The inputs are small and the output is not, so sizes would suggest one task.
+    """
+    sides = [side.repartition(parts, "_a", "_b") for side in (left, right)]
+    return sides[0].hint("shuffle_hash").join(sides[1], on=["_a", "_b"], how="inner")
 
 
 def blocked_pairs(
@@ -66,7 +71,7 @@ def blocked_pairs(
         F.explode(F.sequence(F.lit(0), F.col("_tile"))).alias("_a"),
         F.col("_tile").alias("_b"),
     )
-    joined = left.join(right, on=["_a", "_b"], how="inner")
+    joined = _on_tiles(left, right, t * (t + 1) // 2)
     k1, k2 = F.col(f"{key}1"), F.col(f"{key}2")
     # Within one tile keep key1 < key2; across tiles every pair meets exactly once.
     once = joined.where((F.col("_a") != F.col("_b")) | (k1 < k2))
@@ -97,7 +102,7 @@ def cross_product(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     lcols, rcols = left.columns, right.columns
     l2 = left.select(*lcols, lt.alias("_a"), F.explode(F.sequence(F.lit(0), F.lit(t - 1))).alias("_b"))
     r2 = right.select(*rcols, F.explode(F.sequence(F.lit(0), F.lit(t - 1))).alias("_a"), rt.alias("_b"))
-    return l2.join(r2, on=["_a", "_b"], how="inner").select(*lcols, *rcols)
+    return _on_tiles(l2, r2, t * t).select(*lcols, *rcols)
 
 
 def all_pairs(ids: DataFrame, key: str = "id", tiles: int | None = None) -> DataFrame:

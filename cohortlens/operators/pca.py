@@ -12,14 +12,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension whose d x d covariance is solved on the driver.
-MAX_DIMENSIONS = 4096
-
 
 def covariance(vectors: DataFrame, dims: int, features: str = "features") -> DataFrame:
     """(i, j, value): sample covariance of entries i and j."""
-    if dims > MAX_DIMENSIONS:
-        raise ValueError(f"{dims} dimensions exceed the covariance cap of {MAX_DIMENSIONS}")
     x = F.col(features)
     cells = [
         F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.covar_samp(x[i], x[j]).alias("value"))
@@ -30,8 +25,7 @@ def covariance(vectors: DataFrame, dims: int, features: str = "features") -> Dat
 
 
 def fit(vectors: DataFrame, k: int, dims: int, features: str = "features"):
-    if dims > MAX_DIMENSIONS:
-        raise ValueError(f"{dims} dimensions exceed the PCA cap of {MAX_DIMENSIONS}")
+    """Principal components; the driver solves the dims x dims covariance matrix, so dims sets its memory."""
     data = vectors.select(array_to_vector(F.col(features)).alias("_v"))
     return PCA(k=k, inputCol="_v", outputCol="_p").fit(data)
 

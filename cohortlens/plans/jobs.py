@@ -219,7 +219,7 @@ def cast_clusters(spark: SparkSession, data_dir: str, threshold: float = 0.5) ->
 
 
 def cast_threshold_sweep(
-    spark: SparkSession, data_dir: str, lo: float = 0.05, hi: float = 0.92, m: int = 20, stop: float = 0.01, max_rounds: int = 10, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, lo: float = 0.05, hi: float = 0.92, m: int = 20, stop: float = 0.01, output_dir: str | None = None
 ) -> DataFrame:
     """Smart-CAST over the reference cohort, scored by the Rand index against populations.
 
@@ -233,7 +233,7 @@ def cast_threshold_sweep(
     alleles = PR.alleles_per_position(q.join(elements, "patient", "left_semi"))
     sim = sparse_variant_similarity(alleles, elements)
     labels = labelled.select(F.col("patient").alias("id"), F.col("population").alias("label"))
-    best_t, best_s, clustering, _ = CAST.sweep(sim, elements.select(F.col("patient").alias("id")), labels, lo, hi, m, stop, max_rounds)
+    best_t, best_s, clustering, _ = CAST.sweep(sim, elements.select(F.col("patient").alias("id")), labels, lo, hi, m, stop)
     out = clustering.join(labels, "id").select(
         "id", "cluster", F.col("label").alias("population"), F.lit(best_t).alias("threshold"), F.lit(best_s).alias("rand_index")
     )

@@ -8,7 +8,7 @@ runs in local mode; on a cluster the setting must be given.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -34,6 +34,7 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -74,7 +75,8 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    base = ensure_checkpoint_dir(spark).rstrip("/")
+    # The configured folder stays the same in every session; Spark's own folder below it does not.
+    base = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)).rstrip("/")
     return f"{base}/cohortlens-output"
 
 
@@ -83,10 +85,10 @@ def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -
     return f"{state_path(spark, name, output_dir)}/{unique_name('run')}"
 
 
-def state_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
-    """The stable folder of a stream's checkpoint and log, kept across runs."""
+def state_path(spark: SparkSession, name: str, output_dir: str | None = None, source: str | None = None) -> str:
+    """The stable folder of a stream's checkpoint and log, kept across runs; each source has its own."""
     root = (output_dir or output_root(spark)).rstrip("/")
-    return f"{root}/{name}"
+    return f"{root}/{name}" + (f"-{hashlib.md5(source.encode()).hexdigest()[:12]}" if source else "")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -101,7 +103,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
-
-
-def _path_exists(path: str) -> bool:
-    return os.path.exists(path.removeprefix("file:"))

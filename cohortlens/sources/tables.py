@@ -94,16 +94,3 @@ def read_tsv(spark: SparkSession, path: str | list[str], schema: T.StructType, h
 def read_gene_list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Union one-symbol-per-line files into one distinct list of symbols."""
     return spark.read.text(paths).select(F.col("value").alias("gene_symbol")).distinct()
-
-
-class Tables:
-    """Lazy access to the tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)

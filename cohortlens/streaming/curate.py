@@ -58,7 +58,7 @@ def compact(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def curate_variant_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the call table, write quarantine and the curated table; return the curated table."""
-    out_dir = state_path(spark, "curated_calls", output_dir)
+    out_dir = state_path(spark, "curated_calls", output_dir, table_path(data_dir, "variant_calls"))
     curate_stream(spark, table_path(data_dir, "variant_calls"), out_dir)
     curated = compact(spark, out_dir)
     path = f"{out_dir}/curated/{unique_name('run')}"
@@ -66,6 +66,6 @@ def curate_variant_calls(spark: SparkSession, data_dir: str, output_dir: str | N
     return spark.read.schema(VARIANT_CALLS).parquet(path)
 
 
-def quarantine(spark: SparkSession, output_dir: str | None = None) -> DataFrame:
-    out_dir = state_path(spark, "curated_calls", output_dir)
+def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    out_dir = state_path(spark, "curated_calls", output_dir, table_path(data_dir, "variant_calls"))
     return L.read_log(spark, f"{out_dir}/quarantine", VARIANT_CALLS)

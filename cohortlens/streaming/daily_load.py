@@ -38,13 +38,13 @@ def arrivals_stream(spark: SparkSession, source: str, out_dir: str, max_files_pe
 def daily_table(arrivals: DataFrame, late_days: int = 7) -> DataFrame:
     first = L.pick_per_key(arrivals.select("call_id", "loaded_at", "called_at"), "call_id", ["loaded_at", "called_at"], latest=False)
     late = F.col("loaded_at") > F.col("called_at") + F.make_interval(days=F.lit(late_days))
-    return first.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
+    return first.groupBy(F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone())).alias("load_date")).agg(
         F.count(F.lit(1)).alias("n_calls"), F.count_if(F.coalesce(late, F.lit(False))).alias("n_late")
     )
 
 
 def daily_call_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, late_days: int = 7) -> DataFrame:
-    out_dir = state_path(spark, "daily_call_load", output_dir)
+    out_dir = state_path(spark, "daily_call_load", output_dir, table_path(data_dir, "variant_calls"))
     arrivals_stream(spark, table_path(data_dir, "variant_calls"), out_dir)
     table = daily_table(L.read_log(spark, f"{out_dir}/arrivals", ARRIVALS), late_days)
     path = f"{out_dir}/daily/{unique_name('run')}"
