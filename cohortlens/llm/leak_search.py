@@ -29,6 +29,8 @@ from cohortlens.session import cut_lineage
 
 #: Words that occur in more than about a twentieth of all passages tell nothing about one.
 COMMON = 3.0
+#: Bytes of text handled at once: arrays of this size stay in a core's cache.
+STEP = 1 << 18
 
 
 @dataclass
@@ -118,7 +120,7 @@ def count_terms(texts: DataFrame, items: Items) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, seen, passages = Powers(), np.zeros(size, dtype=np.int64), 0
-        for part in blocks(batches, 0):
+        for part in blocks(batches, 0, STEP):
             block = words_of(part.column(0), powers)
             _, terms, before = _passage_terms(lookup.numbers(block.hashes), block, span)
             seen += np.bincount(terms, minlength=size)
@@ -148,7 +150,7 @@ def weighty_passages(texts: DataFrame, items: Items, idf: np.ndarray, share: flo
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        for part in blocks(batches, 0):
+        for part in blocks(batches, 0, STEP):
             block = words_of(part.column(0), powers)
             numbers = lookup.numbers(block.hashes)
             passage, terms, before = _passage_terms(numbers, block, span)
