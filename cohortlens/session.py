@@ -101,5 +101,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_and_read(df: DataFrame) -> DataFrame:
+    """Materialise a DataFrame as a Parquet table in the checkpoint folder.
+
+    Other than a checkpoint, the table brings no constraints of its old plan along
+    (in a loop of joins they multiply), and its size is known, so joins with a small one are
+    broadcast under the session's limit.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/{unique_name('table')}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"

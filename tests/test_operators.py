@@ -19,7 +19,6 @@ from cohortlens.operators import evaluate as E
 from cohortlens.operators import kmeans as K
 from cohortlens.operators import pairs as PR
 from cohortlens.operators import pca as PCA
-from cohortlens.operators.cast_kernel import cast_dense
 from cohortlens.operators.graph import connected_components
 from cohortlens.operators.ids import dense_ids
 
@@ -105,54 +104,39 @@ def _random_similarity(n, rng, zero_share=0.5):
     return s
 
 
-def test_cast_over_components_equals_dense_cast(spark):
-    rng = random.Random(3)
-    n = 18
-    sim = _random_similarity(n, rng, zero_share=0.75)
-    ids = list(range(100, 100 + n))
-    rows = [(ids[i], ids[j], float(sim[i, j])) for i in range(n) for j in range(n) if sim[i, j] > 0 or i == j]
-    matrix = spark.createDataFrame(rows, "id1 INT, id2 INT, sim DOUBLE")
-    elements = spark.createDataFrame([(i,) for i in ids], "id INT")
-    thresholds = [0.2, 0.45, 0.7]
-    got = {(r["threshold"], r["id"]): r["head"] for r in CAST.cast(matrix, elements, thresholds).collect()}
-    for t in thresholds:
-        # Brute force: CAST on each connected component of sim > 0 separately, heads = smallest member.
-        comp = _union_find(range(n), [(i, j) for i in range(n) for j in range(n) if i < j and sim[i, j] > 0])
-        for head in set(comp.values()):
-            members = [i for i in range(n) if comp[i] == head]
-            labels = cast_dense(sim[np.ix_(members, members)], t)
-            first = {}
-            for m, lab in zip(members, labels):
-                first.setdefault(lab, ids[m])
-            for m, lab in zip(members, labels):
-                assert got[(t, ids[m])] == first[lab]
-
-
-def test_cast_stepwise_equals_dense_cast(spark):
-    rng = random.Random(11)
-    n = 6
-    sim = _random_similarity(n, rng, zero_share=0.3)
-    rows = [(i, j, float(sim[i, j])) for i in range(n) for j in range(n) if sim[i, j] > 0 or i == j]
-    matrix = spark.createDataFrame(rows, "id1 INT, id2 INT, sim DOUBLE")
-    members = spark.createDataFrame([(i,) for i in range(n)], "id INT")
-    t = 0.4
-    got = {r["id"]: r["head"] for r in CAST.cast_stepwise(matrix, members, t).collect()}
-    labels = cast_dense(sim, t)
-    first = {}
-    for i, lab in enumerate(labels):
-        first.setdefault(lab, i)
-    assert got == {i: first[lab] for i, lab in enumerate(labels)}
+def _matrix(spark, sim):
+    rows = [(i, j, float(sim[i, j])) for i in range(len(sim)) for j in range(len(sim)) if sim[i, j] > 0]
+    return spark.createDataFrame(rows, "id1 INT, id2 INT, sim DOUBLE")
+
+
+@pytest.mark.parametrize("zero_share", [0.2, 0.75])
+def test_every_cast_member_reaches_the_threshold(spark, zero_share):
+    n, thresholds = 18, [0.2, 0.45, 0.7]
+    sim = _random_similarity(n, random.Random(3), zero_share)
+    found = CAST.cast(_matrix(spark, sim), spark.range(n), thresholds).collect()
+    assert sorted((r["threshold"], r["id"]) for r in found) == [(t, i) for t in thresholds for i in range(n)]
+    clusters = {}
+    for r in found:
+        clusters.setdefault((r["threshold"], r["head"]), []).append(r["id"])
+    assert max(map(len, clusters.values())) > 1
+    for (t, head), members in clusters.items():
+        assert head in members
+        assert (sim[np.ix_(members, members)].mean(axis=1) >= t - 1e-9).all()
 
 
-def test_dense_cast_separates_two_blocks():
+def test_cast_separates_two_blocks(spark):
     sim = np.array([
         [1.0, 0.9, 0.8, 0.1],
         [0.9, 1.0, 0.85, 0.0],
         [0.8, 0.85, 1.0, 0.05],
         [0.1, 0.0, 0.05, 1.0],
     ])
-    labels = cast_dense(sim, 0.5)
-    assert labels[0] == labels[1] == labels[2] != labels[3]
+    heads = {r["id"]: r["head"] for r in CAST.cast(_matrix(spark, sim), spark.range(5), [0.5]).collect()}
+    assert heads == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4}  # 4 has no row in the matrix
+
+
+def test_cast_without_elements(spark):
+    assert CAST.cast(_matrix(spark, np.eye(2)), spark.range(0), [0.5]).isEmpty()
 
 
 def _brute_rand(pairs):
@@ -281,10 +265,7 @@ def test_dense_ids_are_gapless_in_sort_order(spark):
     assert got == list(enumerate(["a", "b", "c", "d", "e"]))
 
 
-def test_threshold_grid_and_best_threshold(spark):
-    grid = CAST.threshold_grid(0.05, 0.92, 20, inclusive=True)
-    assert len(grid) == 21 and grid[0] == 0.05 and grid[-1] == pytest.approx(0.92)
-    assert len(CAST.threshold_grid(0.05, 0.92, 20, inclusive=False)) == 20
+def test_best_threshold(spark):
     scores = spark.createDataFrame([(0.3, 0.5), (0.2, 0.9), (0.6, 0.9), (0.1, 0.4)], "threshold DOUBLE, score DOUBLE")
     assert tuple(CAST.best_threshold(scores).first()) == (0.2, 0.9)
 
@@ -309,3 +290,5 @@ def test_sweep_finds_the_separating_threshold(spark):
     got = {r["id"]: r["cluster"] for r in clustering.collect()}
     assert got == {i: block(i) for i in ids}
     assert all(s <= best_s for _, _, s in log)
+    grid = [t for number, t, _ in log if number == 0]
+    assert len(grid) == 21 and grid[0] == 0.05 and grid[-1] == pytest.approx(0.92)
