@@ -150,6 +150,17 @@ def report_lines(sizes_members: DataFrame, noun: str = "patient", list_below: in
     return sizes_members.select(F.row_number().over(w).cast("int").alias("line_no"), line.alias("line"))
 
 
+def member_report(assignment: DataFrame, key: str = "id", noun: str = "patient") -> DataFrame:
+    """(value) in order: a line with each cluster's size, then one line for each member.
+
+    The order is a range sort, so a report of any length is written in parallel.
+    """
+    size = F.concat(F.format_string(f"Cluster %d: %d {noun}", "cluster", "n"), F.when(F.col("n") != 1, "s").otherwise(""))
+    heads = cluster_sizes(assignment).select("cluster", F.lit(0).alias("part"), size.alias("value"))
+    members = assignment.select("cluster", F.lit(1).alias("part"), F.concat(F.lit("  "), F.col(key)).alias("value"))
+    return heads.unionByName(members).orderBy("cluster", "part", "value").select("value")
+
+
 def phenotype_report(assignment: DataFrame, patient_terms: DataFrame, key: str = "patient") -> DataFrame:
     """(cluster, n_members, members, avg_terms, top_term, top_term_count)."""
     members = cluster_members(assignment, key=key)

@@ -2,7 +2,7 @@
 
 Every job reads a data folder, writes its tables under ``output_dir`` (by
 default a sub-folder of the session's work folder, see ``session.output_root``)
-replacing earlier output, and returns the written result read back from
+in a new folder of its run, and returns the written result read back from
 storage.
 """
 
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.encoding import cohort_of, is_disease, prefix_label
+from ..functions.encoding import IMPACTS, cohort_of, is_disease, prefix_label
+from ..functions.vectors import mean_vector
 from ..operators import cast as CAST
 from ..operators import dbscan as D
 from ..operators import evaluate as E
@@ -122,7 +123,7 @@ def kmeans_cohort_clustering(
     assignment, _ = K.pruned(pts, k, limit, max_iter, seed)
     path = sinks.write_table(assignment, output_path(spark, "kmeans_assignments", output_dir))
     back = spark.read.parquet(path)
-    _report(back, "id", output_path(spark, "kmeans_report", output_dir))
+    G.member_report(back).write.text(output_path(spark, "kmeans_report", output_dir))
     return back
 
 
@@ -187,6 +188,52 @@ def kmeans_dbi(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int = 2
     return E.dbi(vectors, dims=3).select(F.lit(k).alias("k"), "dbi", "dbi_mean")
 
 
+def _impact_means(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(cluster, n_members, mean_vector, mean_high .. mean_modifier) of members with seven-entry vectors."""
+    means = [F.avg(F.col("features")[3 + i]).alias(f"mean_{level.lower()}") for i, level in enumerate(IMPACTS)]
+    return (
+        members.join(vectors, "id").groupBy("cluster")
+        .agg(F.count(F.lit(1)).alias("n_members"), mean_vector("features", 3).alias("mean_vector"), *means)
+    )
+
+
+def kmeans_impact_profile(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int = 20, seed: int = 1) -> DataFrame:
+    """K-Means on the three CADD statistics, each cluster with its members' mean variant impact counts.
+
+    Clusters without members have no row.
+    """
+    vectors = cut_lineage(C.cadd_impact_vectors(table(spark, data_dir, "variant_calls"), table(spark, data_dir, "sample_rejects")))
+    points = vectors.select("id", F.slice("features", 1, 3).alias("features"))
+    model = K.fit(points, k, max_iter, seed)
+    profile = _impact_means(K.predict(model, points).select("id", "cluster"), vectors)
+    return K.model_centres(model, spark).join(profile, "cluster").select("cluster", "center", *profile.columns[1:])
+
+
+def dbscan_cluster_profile(
+    spark: SparkSession, data_dir: str, eps: float = 0.5, min_points: int = 5, output_dir: str | None = None
+) -> DataFrame:
+    """Size, mean CADD vector, mean impact counts and leading phenotype term of each density cluster.
+
+    A cluster is named by its smallest core id; all noise is one row, 'noise'.
+    The carriers of every term per cluster, with their share of all carriers, are
+    written as a table of their own.
+    """
+    vectors = cut_lineage(C.cadd_impact_vectors(table(spark, data_dir, "variant_calls"), table(spark, data_dir, "sample_rejects")))
+    found = cut_lineage(D.dbscan(vectors.select("id", F.slice("features", 1, 3).alias("features")), eps, min_points))
+    names = found.where(F.col("flag") == F.lit(D.CORE)).groupBy("cluster").agg(F.min("id").alias("name"))
+    members = found.join(names, "cluster", "left").select("id", F.coalesce("name", F.lit("noise")).alias("cluster"))
+    terms = G.latest_terms(table(spark, data_dir, "phenotype_records"))
+    shares = G.term_shares(G.term_counts(terms, members.withColumnRenamed("id", "patient")))
+    carriers = spark.read.parquet(sinks.write_table(shares, output_path(spark, "dbscan_terms", output_dir)))
+    top = carriers.groupBy("cluster").agg(F.min(F.struct(-F.col("n"), "term", "n", "share_pct")).alias("t"))
+    return _impact_means(members, vectors).join(top, "cluster", "left").select(
+        "cluster", "n_members", "mean_vector", *(f"mean_{level.lower()}" for level in IMPACTS),
+        F.col("t.term").alias("top_term"),
+        F.coalesce("t.n", F.lit(0)).cast("bigint").alias("top_term_n"),
+        F.col("t.share_pct").alias("top_term_pct"),
+    )
+
+
 def sparse_variant_similarity(alleles: DataFrame, patients: DataFrame) -> DataFrame:
     """(id1, id2, sim) over ordered pairs sharing a position plus the diagonal, scaled exactly.
 

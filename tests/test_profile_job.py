@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from cohortlens.operators import features as C
 from cohortlens.operators import kmeans as K
 from cohortlens.operators import profile as G
 from cohortlens.plans import jobs as J
@@ -88,3 +89,52 @@ def test_kmeans_dbi_matches_python(spark, tiny):
         assert got["dbi_mean"] == pytest.approx(sum(worst.values()) / len(worst))
     else:
         assert got["dbi"] is None
+
+
+def _seven_entries(spark, folder):
+    calls, rejects = table(spark, folder, "variant_calls"), table(spark, folder, "sample_rejects")
+    return {r["id"]: r["features"] for r in C.cadd_impact_vectors(calls, rejects).collect()}
+
+
+def _check_means(row, vectors):
+    assert row["n_members"] == len(vectors)
+    means = [sum(column) / len(vectors) for column in zip(*vectors)]
+    got = [*row["mean_vector"], row["mean_high"], row["mean_moderate"], row["mean_low"], row["mean_modifier"]]
+    assert got == pytest.approx(means, abs=1e-9)
+
+
+def test_kmeans_impact_profile_follows_from_its_centers(spark, tiny):
+    rows = J.kmeans_impact_profile(spark, tiny).collect()
+    members = {r["cluster"]: [] for r in rows}
+    for v in _seven_entries(spark, tiny).values():
+        nearest = min(rows, key=lambda r: (sum((a - b) ** 2 for a, b in zip(v, r["center"])), r["cluster"]))
+        members[nearest["cluster"]].append(v)
+    for row in rows:
+        _check_means(row, members[row["cluster"]])
+
+
+def test_dbscan_cluster_profile_matches_python_counts(spark, tiny):
+    rows = {r["cluster"]: r for r in J.dbscan_cluster_profile(spark, tiny).collect()}
+    vectors = _seven_entries(spark, tiny)
+    found = J.dbscan_cadd_clustering(spark, tiny).collect()
+    names = {}
+    for r in found:
+        if r["flag"] == "core":
+            names[r["cluster"]] = min(r["id"], names.get(r["cluster"], r["id"]))
+    cluster_of = {r["id"]: names.get(r["cluster"], "noise") for r in found}
+    terms = {r["patient"]: r["terms"] for r in G.latest_terms(table(spark, tiny, "phenotype_records")).collect()}
+    carriers = Counter(t for p in cluster_of for t in terms.get(p, []))
+    assert set(rows) == set(cluster_of.values())
+    for name, row in rows.items():
+        members = [p for p, c in cluster_of.items() if c == name]
+        _check_means(row, [vectors[p] for p in members])
+        carried = Counter(t for p in members for t in terms.get(p, []))
+        top, n = min(carried.items(), key=lambda kv: (-kv[1], kv[0]), default=(None, 0))
+        assert (row["top_term"], row["top_term_n"]) == (top, n)
+        assert row["top_term_pct"] == (pytest.approx(100 * n / carriers[top]) if n else None)
+
+
+def test_member_report_lists_every_member(spark):
+    rows = [(f"p{i:02}", 0) for i in range(25)] + [("q", 1)]
+    lines = [r["value"] for r in G.member_report(spark.createDataFrame(rows, "id STRING, cluster INT")).collect()]
+    assert lines == ["Cluster 0: 25 patients", *(f"  p{i:02}" for i in range(25)), "Cluster 1: 1 patient", "  q"]
