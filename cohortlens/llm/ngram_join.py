@@ -153,13 +153,14 @@ def _exact_links(sets: DataFrame, percent: int, block: int) -> DataFrame:
 def similar_groups(
     docs: DataFrame, width: int = 4, percent: int = 85, block: int = 4096, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """(doc_id, address, n_shingles, component_id), one row per row of ``docs``.
+    """(doc_id, address, n_shingles, component_id, component), one row per row of ``docs``.
 
     Two texts are linked when their sets of ``width``-word n-grams share at least
     ``percent`` percent of their union; ``component_id`` is the smallest id
     reachable over links.  ``address`` is the MD5 of the text, which tells rows
-    with one id apart.  Null and empty texts, and texts without words, have no
-    n-grams and no links.  Rows with equal texts are linked; null ids count only
+    with one id apart, and ``component`` tells groups apart whose ids are null
+    or equal.  Null and empty texts, and texts without words, have no
+    n-grams, no links and a null ``component``.  Rows with equal texts are linked; null ids count only
     where a group has no other.  An empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -189,14 +190,15 @@ def similar_groups(
     links = cut_lineage(_exact_links(sets, percent, block))
     groups = connected_components(clusters, links, "label")
     best = groups.join(named, "label").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    reached = groups.join(best, "component").select("label", "component_id")
+    reached = groups.join(best, "component").select("label", "component", "component_id")
     own = named.select("label", F.col("doc_id").alias("own")).join(reached, "label", "left")
-    own = own.select("label", F.coalesce("component_id", "own").alias("component_id"))
+    own = own.select("label", F.coalesce("component", "label").alias("component"), F.coalesce("component_id", "own").alias("component_id"))
     return rows.join(own, "label", "left").select(
         "doc_id",
         "address",
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "component",
     )
 
 
@@ -208,7 +210,7 @@ def keep_one(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "
     groups = similar_groups(docs, width, percent, id_col=id_col, text_col=text_col)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "address")
     alone = F.when(F.col("n_shingles") == 0, F.xxhash64("doc_id", "address"))
-    first = groups.groupBy("component_id", alone.alias("alone")).agg(F.min(place).alias("of"))
+    first = groups.groupBy("component", alone.alias("alone")).agg(F.min(place).alias("of"))
     # One key for id and text: the join and the removal of repeated rows then share one shuffle of the texts.
     kept = first.select(F.concat_ws(":", "of.address", "of.doc_id").alias("_key"))
     address = F.md5(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
