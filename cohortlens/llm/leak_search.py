@@ -7,7 +7,8 @@
    latent space.  Each task multiplies its rows with a random matrix; only sums
    of the size of the benchmark's vocabulary leave the tasks.
 4. Passages near an item by cosine are compared with it word by word: the longest
-   common subsequence must cover most of the item, and enough of its answer.
+   common subsequence must cover most of the item and, where the item asks a
+   question, enough of the answer or nearly all of the item.
 
 What reaches the driver or every task depends on the benchmark, not the corpus.
 """
@@ -31,23 +32,27 @@ from cohortlens.session import cut_lineage
 COMMON = 3.0
 #: Bytes of text handled at once: arrays of this size stay in a core's cache.
 STEP = 1 << 18
+#: Shorter answers, such as "yes" or a number, tell nothing: one changed word would hide the item.
+ANSWER_WORDS = 3
+#: From this share on an item is there, whatever happened to its answer.
+WHOLE = 0.9
 
 
 @dataclass
 class Items:
-    """Benchmark items as numbers of their words; ``answer`` is where an item's answer begins."""
+    """Benchmark items as numbers of their words; ``answer`` is where an item's answer begins, if it has one."""
 
     ids: list
     words: list[np.ndarray]
-    answer: list[int]
+    answer: list[int | None]
     vocabulary: np.ndarray
     span: int
 
 
-def _answer_start(text: str) -> int:
-    """Words before the answer: what follows the last question mark, else the last sentence."""
-    ends = [m.end() for m in re.finditer(r"\?\s+(?=\S)", text)] or [m.end() for m in re.finditer(r"[.!]\s+(?=\S)", text)]
-    return len(text[: ends[-1]].split()) if ends else 0
+def _answer_start(text: str) -> int | None:
+    """Words before the answer, which follows the last question mark; None if it has too few words to tell."""
+    ends = [m.end() for m in re.finditer(r"\?\s+(?=\S)", text)]
+    return len(text[: ends[-1]].split()) if ends and len(text[ends[-1] :].split()) >= ANSWER_WORDS else None
 
 
 def read_items(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Items:
@@ -55,7 +60,7 @@ def read_items(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "t
 
     Items without words are left out; repeated ones stay.
     """
-    rows = [r for r in benchmark.select(id_col, text_col).collect() if r[1] and r[1].strip()]
+    rows = [r for r in benchmark.select(id_col, F.lower(text_col)).collect() if r[1] and r[1].strip()]
     block = words_of(pa.array([r[1] for r in rows], pa.string()), Powers())
     vocabulary, numbers = np.unique(block.hashes, return_inverse=True)
     words = [numbers[a:b].astype(np.int32) for a, b in zip(block.first[:-1], block.first[1:])]
@@ -63,7 +68,7 @@ def read_items(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "t
     return Items(
         [rows[i][0] for i in keep],
         [words[i] for i in keep],
-        [min(_answer_start(rows[i][1]), len(words[i]) - 1) for i in keep],
+        [_answer_start(rows[i][1]) for i in keep],
         vocabulary,
         max((len(words[i]) for i in keep), default=1),
     )
@@ -276,7 +281,8 @@ def find_leaks(
     null or have no words match nothing; without any item, or any text, there
     are no rows.  Repeated texts, and repeated items, each give rows of their own.
     """
-    texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *keys)
+    # Words ignore the case of A-Z only; a passage in capitals can have other letters too.
+    texts = docs.select(F.lower(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text"), *keys)
     kinds = dict(texts.dtypes)
     item_kind = dict(benchmark.dtypes)["item_id"]
     schema = ", ".join(
@@ -299,9 +305,9 @@ def find_leaks(
                 cosine = _times(words, idf, basis) @ queries.T
                 found = []
                 for p, i in zip(*(x.tolist() for x in np.nonzero(cosine >= near))):
-                    on = common_subsequence(items.words[i], words[p])
-                    covered, answer = float(on.mean()), float(on[items.answer[i] :].mean())
-                    if covered >= cover and answer >= answer_cover:
+                    on, start = common_subsequence(items.words[i], words[p]), items.answer[i]
+                    covered, answer = float(on.mean()), None if start is None else float(on[start:].mean())
+                    if covered >= cover and (answer is None or answer >= answer_cover or covered >= WHOLE):
                         found.append((p, items.ids[i], float(cosine[p, i]), covered, answer))
                 p, *rest = [list(c) for c in zip(*found)] or [[] for _ in range(5)]
                 columns = [part.column(i).take(pa.array(p, pa.int64())) for i in range(len(keys))]
