@@ -1,12 +1,14 @@
 """Find benchmark passages in a corpus, also reworded ones, by latent semantic retrieval.
 
-1. One pass counts in how many passages each benchmark word occurs.
-2. A second pass keeps the passages whose benchmark words weigh enough to hold
-   a good part of some item, as word numbers in order.
-3. A randomised SVD of the TF-IDF matrix of these passages and the items gives a
+1. Items are grouped by length, and each group has passages of its own length, so
+   that a short item is not lost among the words around it.
+2. One pass counts in how many passages each benchmark word occurs.
+3. A second pass keeps the passages with enough words of some item of the group,
+   in any order, as word numbers.
+4. A randomised SVD of the TF-IDF matrix of a group's passages and items gives a
    latent space.  Each task multiplies its rows with a random matrix; only sums
    of the size of the benchmark's vocabulary leave the tasks.
-4. Passages near an item by cosine are compared with it word by word: the longest
+5. Passages near an item by cosine are compared with it word by word: the longest
    common subsequence must cover most of the item and, where the item asks a
    question, enough of the answer or nearly all of the item.
 
@@ -18,6 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +43,15 @@ WHOLE = 0.9
 
 @dataclass
 class Items:
-    """Benchmark items as numbers of their words; ``answer`` is where an item's answer begins, if it has one."""
+    """Benchmark items of similar length as numbers of their words.
+
+    ``answer`` is where an item's answer begins, None without one; ``span`` is the
+    length of the longest item.
+    """
 
     ids: list
     words: list[np.ndarray]
     answer: list[int | None]
-    vocabulary: np.ndarray
     span: int
 
 
@@ -55,23 +61,24 @@ def _answer_start(text: str) -> int | None:
     return len(text[: ends[-1]].split()) if ends and len(text[ends[-1] :].split()) >= ANSWER_WORDS else None
 
 
-def read_items(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Items:
-    """The benchmark on the driver: it is the set of queries, not part of the corpus.
+def read_items(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> tuple[list[Items], np.ndarray]:
+    """The benchmark on the driver, longest items first, and its vocabulary: it is the set of queries, not part of the corpus.
 
+    The longest item of a group has less than twice the words of the shortest.
     Items without words are left out; repeated ones stay.
     """
     rows = [r for r in benchmark.select(id_col, F.lower(text_col)).collect() if r[1] and r[1].strip()]
     block = words_of(pa.array([r[1] for r in rows], pa.string()), Powers())
     vocabulary, numbers = np.unique(block.hashes, return_inverse=True)
     words = [numbers[a:b].astype(np.int32) for a, b in zip(block.first[:-1], block.first[1:])]
-    keep = [i for i, w in enumerate(words) if len(w)]
-    return Items(
-        [rows[i][0] for i in keep],
-        [words[i] for i in keep],
-        [_answer_start(rows[i][1]) for i in keep],
-        vocabulary,
-        max((len(words[i]) for i in keep), default=1),
-    )
+    groups: list[Items] = []
+    for i in sorted((i for i, w in enumerate(words) if len(w)), key=lambda i: -len(words[i])):
+        if not groups or 2 * len(words[i]) <= groups[-1].span:
+            groups.append(Items([], [], [], len(words[i])))
+        groups[-1].ids.append(rows[i][0])
+        groups[-1].words.append(words[i])
+        groups[-1].answer.append(_answer_start(rows[i][1]))
+    return groups, vocabulary
 
 
 def _numbers(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -119,9 +126,12 @@ def _passage_terms(numbers: np.ndarray, block, span: int) -> tuple[np.ndarray, n
     return pairs >> 32, pairs & 0xFFFFFFFF, before
 
 
-def count_terms(texts: DataFrame, items: Items) -> np.ndarray:
-    """Inverse document frequency of every benchmark word over all passages of the corpus."""
-    lookup, span, size = Lookup(items.vocabulary), items.span, len(items.vocabulary)
+def count_terms(texts: DataFrame, groups: list[Items], vocabulary: np.ndarray) -> np.ndarray:
+    """Inverse document frequency of every benchmark word over all passages of the corpus.
+
+    The passages are those of the shortest items: in long ones most words would be common.
+    """
+    lookup, span, size = Lookup(vocabulary), groups[-1].span, len(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, seen, passages = Powers(), np.zeros(size, dtype=np.int64), 0
@@ -140,16 +150,47 @@ def count_terms(texts: DataFrame, items: Items) -> np.ndarray:
     seen = np.array([found.get(i, 0) for i in range(size)])
     idf = np.log((found.get(-1, 0) + 1) / (seen + 1)) + 0.1
     common = idf < COMMON
-    for words in items.words:  # an item made of common words keeps them
+    for words in (w for items in groups for w in items.words):  # an item made of common words keeps them
         if (~common[np.unique(words)]).sum() < 4:
             common[words] = False
     return np.where(common, 0.0, idf)
 
 
-def weighty_passages(texts: DataFrame, items: Items, idf: np.ndarray, share: float) -> DataFrame:
-    """(keys, words): passages whose distinct benchmark words weigh at least ``share`` of the lightest item."""
-    lookup, span = Lookup(items.vocabulary), items.span
-    least = share * min(idf[np.unique(w)].sum() for w in items.words)
+class Holders:
+    """Tells which passages have enough words of an item, in any order, to hold ``share`` of it."""
+
+    def __init__(self, items: Items, size: int, share: float):
+        owner = np.repeat(np.arange(len(items.words)), [len(w) for w in items.words])
+        pairs, times = np.unique(np.concatenate(items.words).astype(np.int64) << 32 | owner, return_counts=True)
+        self.first = np.searchsorted(pairs >> 32, np.arange(size + 1))
+        self.item, self.times = pairs & 0xFFFFFFFF, times.astype(np.float64)
+        self.least = share * np.array([len(w) for w in items.words]) - 1e-6
+
+    def among(self, passage: np.ndarray, term: np.ndarray, n: int) -> np.ndarray:
+        """Numbers of such passages out of ``n``, from their distinct words sorted by passage."""
+        out, step = [], max((1 << 20) // len(self.least), 1)
+        borders = np.searchsorted(passage, np.arange(0, n + step, step))
+        for k, (a, b) in enumerate(zip(borders[:-1].tolist(), borders[1:].tolist())):
+            start, count = self.first[term[a:b]], self.first[term[a:b] + 1] - self.first[term[a:b]]
+            upto = np.cumsum(count)
+            at = np.arange(upto[-1] if b > a else 0) + np.repeat(start - upto + count, count)
+            cell = np.repeat((passage[a:b] - k * step) * len(self.least), count) + self.item[at]
+            held = np.bincount(cell, weights=self.times[at], minlength=step * len(self.least)).reshape(step, -1)
+            out.append(np.flatnonzero((held >= self.least).any(1)) + k * step)
+        return np.concatenate(out)
+
+
+def likely_passages(texts: DataFrame, groups: list[Items], vocabulary: np.ndarray, share: float) -> DataFrame:
+    """(keys, span, words): each group's passages with enough words for ``share`` of one of its items.
+
+    ``span`` names the group; words that none of its items has are -1.
+    """
+    lookup = Lookup(vocabulary)
+    holders = [Holders(items, len(vocabulary), share) for items in groups]
+    member = np.zeros((len(groups), len(vocabulary) + 1), dtype=bool)  # the last column stands for other words
+    for own, items in zip(member, groups):
+        own[np.concatenate(items.words)] = True
+    spans = [items.span for items in groups]
     keys = [c for c in texts.columns if c != "text"]
     texts = texts.select("text", *keys)
 
@@ -157,23 +198,26 @@ def weighty_passages(texts: DataFrame, items: Items, idf: np.ndarray, share: flo
         powers = Powers()
         for part in blocks(batches, 0, STEP):
             block = words_of(part.column(0), powers)
-            numbers = lookup.numbers(block.hashes)
-            passage, terms, before = _passage_terms(numbers, block, span)
-            weight = np.bincount(passage, weights=idf[terms], minlength=int(before[-1]))
-            chosen = np.flatnonzero(weight >= least)
-            text = np.searchsorted(before, chosen, side="right") - 1
-            start = block.first[text] + (chosen - before[text]) * span
-            end = np.minimum(start + 2 * span, block.first[text + 1])
-            words = [numbers[a:b].astype(np.int32).tobytes() for a, b in zip(start.tolist(), end.tolist())]
-            columns = [part.column(i + 1).take(pa.array(text)) for i in range(len(keys))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(words, pa.binary())], names=[*keys, "words"])
+            found = lookup.numbers(block.hashes)
+            for span, own, held in zip(spans, member, holders):
+                numbers = np.where(own[found], found, -1)
+                passage, terms, before = _passage_terms(numbers, block, span)
+                chosen = held.among(passage, terms, int(before[-1]))
+                text = np.searchsorted(before, chosen, side="right") - 1
+                start = block.first[text] + (chosen - before[text]) * span
+                end = np.minimum(start + 2 * span, block.first[text + 1])
+                numbers = numbers.astype(np.int32)
+                words = [numbers[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist())]
+                columns = [part.column(i + 1).take(pa.array(text)) for i in range(len(keys))]
+                group = pa.array(np.full(len(text), span), pa.int64())
+                yield pa.RecordBatch.from_arrays([*columns, group, pa.array(words, pa.binary())], names=[*keys, "span", "words"])
 
     kinds = dict(texts.dtypes)
-    return texts.mapInArrow(keep, ", ".join([*(f"`{k}` {kinds[k]}" for k in keys), "words binary"]))
+    return texts.mapInArrow(keep, ", ".join([*(f"`{k}` {kinds[k]}" for k in keys), "span long, words binary"]))
 
 
-def _tfidf(words: list[np.ndarray], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of unit length as (row, term, value), each term once."""
+def _tfidf(words: list[np.ndarray], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of unit length as (row, term, value), each term once, and the length each row had."""
     row = np.repeat(np.arange(len(words)), [len(w) for w in words])
     term = np.concatenate(words) if words else np.zeros(0, dtype=np.int64)
     pairs, n = np.unique((row[term >= 0] << 32) | term[term >= 0].astype(np.int64), return_counts=True)
@@ -182,13 +226,13 @@ def _tfidf(words: list[np.ndarray], idf: np.ndarray) -> tuple[np.ndarray, np.nda
     row, term = pairs >> 32, pairs & 0xFFFFFFFF
     value = (1 + np.log(n)) * idf[term]
     norm = np.sqrt(np.bincount(row, weights=value**2, minlength=len(words)))
-    return row, term, value / norm[row]
+    return row, term, value / norm[row], norm
 
 
-def _times(words: list[np.ndarray], idf: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The TF-IDF matrix of ``words`` times ``right``."""
-    row, term, value = _tfidf(words, idf)
-    out = np.zeros((len(words), right.shape[1]), dtype=np.float32)
+def _times(matrix: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray], right: np.ndarray) -> np.ndarray:
+    """A TF-IDF matrix times ``right``."""
+    row, term, value, norm = matrix
+    out = np.zeros((len(norm), right.shape[1]), dtype=np.float32)
     if len(row):
         first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
         out[row[first]] = np.add.reduceat(right[term] * value[:, None].astype(np.float32), first)
@@ -197,8 +241,8 @@ def _times(words: list[np.ndarray], idf: np.ndarray, right: np.ndarray) -> np.nd
 
 def _gram_times(words: list[np.ndarray], idf: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A^T A right for the TF-IDF matrix A of ``words``."""
-    row, term, value = _tfidf(words, idf)
-    product = _times(words, idf, right)
+    row, term, value, _ = matrix = _tfidf(words, idf)
+    product = _times(matrix, right)
     out = np.zeros_like(right)
     order = np.argsort(term, kind="stable")
     row, term, value = row[order], term[order], value[order].astype(np.float32)
@@ -215,7 +259,7 @@ def latent_space(passages: DataFrame, items: Items, idf: np.ndarray, rank: int)
     lost.  Single-pass randomised SVD: Y = A^T A R for a random R is summed over all
     tasks, and Nystrom's formula turns it into eigenvectors of A^T A.
     """
-    size = len(items.vocabulary)
+    size = len(idf)
     width = min(size, rank + 16)
     test = np.linalg.qr(np.random.default_rng(3).normal(size=(size, width)))[0].astype(np.float32)
 
@@ -265,6 +309,40 @@ def common_subsequence(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
     return np.array([not row >> i & 1 for i in range(len(item))])
 
 
+def _matches(
+    passages: DataFrame, items: Items, idf: np.ndarray, basis: np.ndarray, near: float, cover: float, answer_cover: float, schema: str
+) -> DataFrame:
+    """Rows of ``schema``: the items of one group in each of its passages, which are (keys, words)."""
+    keys = passages.columns[:-1]
+    matrix = _tfidf(items.words, idf)
+    queries, lengths = _times(matrix, basis), np.maximum(matrix[3], 1e-9)
+    queries /= np.maximum((queries**2).sum(1, keepdims=True), 1e-9)  # an item is at 1 from itself
+    item_type = pa.string() if "item_id string" in schema else pa.int64()
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                part = batch.slice(at, 2000)
+                words = [np.frombuffer(w, dtype=np.int32) for w in part.column(len(keys)).to_pylist()]
+                matrix = _tfidf(words, idf)
+                cosine = _times(matrix, basis) @ queries.T
+                # Words around an item lengthen the passage's vector, which must not hide the item.
+                close = cosine * np.maximum(matrix[3][:, None] / lengths, 1) >= near
+                found = []
+                for p, i in zip(*(x.tolist() for x in np.nonzero(close))):
+                    on, start = common_subsequence(items.words[i], words[p]), items.answer[i]
+                    covered, answer = float(on.mean()), None if start is None else float(on[start:].mean())
+                    if covered >= cover and (answer is None or answer >= answer_cover or covered >= WHOLE):
+                        found.append((p, items.ids[i], float(cosine[p, i]), covered, answer))
+                p, *rest = [list(c) for c in zip(*found)] or [[] for _ in range(5)]
+                columns = [part.column(i).take(pa.array(p, pa.int64())) for i in range(len(keys))]
+                names = [*keys, "item_id", "cosine", "covered", "answer_covered"]
+                types = [item_type, pa.float64(), pa.float64(), pa.float64()]
+                yield pa.RecordBatch.from_arrays([*columns, *(pa.array(c, t) for c, t in zip(rest, types))], names=names)
+
+    return passages.mapInArrow(match, schema)
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -277,9 +355,11 @@ def find_leaks(
 ) -> DataFrame:
     """(keys, item_id, cosine, covered, answer_covered): the items found in each text, at their best passage.
 
-    ``keys`` names the columns that identify a text.  Texts and items that are
-    null or have no words match nothing; without any item, or any text, there
-    are no rows.  Repeated texts, and repeated items, each give rows of their own.
+    ``keys`` names the columns that identify a text.  ``answer_covered`` is null
+    for items without a question and an answer of several words.  Texts and items
+    that are null or have no words match nothing; without any item, or any text,
+    there are no rows.  Repeated texts, and repeated items, each give rows of
+    their own.
     """
     # Words ignore the case of A-Z only; a passage in capitals can have other letters too.
     texts = docs.select(F.lower(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text"), *keys)
@@ -288,36 +368,18 @@ def find_leaks(
     schema = ", ".join(
         [*(f"`{k}` {kinds[k]}" for k in keys), f"item_id {item_kind}", "cosine double, covered double, answer_covered double"]
     )
-    items = read_items(benchmark)
-    if not items.ids:
+    groups, vocabulary = read_items(benchmark)
+    if not groups:
         return docs.sparkSession.createDataFrame([], schema)
-    idf = count_terms(texts, items)
-    passages = cut_lineage(weighty_passages(texts, items, idf, cover))
-    basis = latent_space(passages, items, idf, rank)
-    queries = _times(items.words, idf, basis)
-    queries /= np.maximum((queries**2).sum(1, keepdims=True), 1e-9)  # an item is at 1 from itself
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                words = [np.frombuffer(w, dtype=np.int32) for w in part.column(len(keys)).to_pylist()]
-                cosine = _times(words, idf, basis) @ queries.T
-                found = []
-                for p, i in zip(*(x.tolist() for x in np.nonzero(cosine >= near))):
-                    on, start = common_subsequence(items.words[i], words[p]), items.answer[i]
-                    covered, answer = float(on.mean()), None if start is None else float(on[start:].mean())
-                    if covered >= cover and (answer is None or answer >= answer_cover or covered >= WHOLE):
-                        found.append((p, items.ids[i], float(cosine[p, i]), covered, answer))
-                p, *rest = [list(c) for c in zip(*found)] or [[] for _ in range(5)]
-                columns = [part.column(i).take(pa.array(p, pa.int64())) for i in range(len(keys))]
-                names = [*keys, "item_id", "cosine", "covered", "answer_covered"]
-                item_type = pa.string() if item_kind == "string" else pa.int64()
-                types = [item_type, pa.float64(), pa.float64(), pa.float64()]
-                yield pa.RecordBatch.from_arrays([*columns, *(pa.array(c, t) for c, t in zip(rest, types))], names=names)
-
+    idf = count_terms(texts, groups, vocabulary)
+    passages = cut_lineage(likely_passages(texts, groups, vocabulary, cover))
+    found = []
+    for items in groups:
+        own = passages.where(F.col("span") == items.span).select(*keys, "words")
+        basis = latent_space(own, items, idf, rank)
+        found.append(_matches(own, items, idf, basis, near, cover, answer_cover, schema))
     measures = ["cosine", "covered", "answer_covered"]
-    return passages.mapInArrow(match, schema).groupBy(*keys, "item_id").agg(*(F.max(m).alias(m) for m in measures))
+    return reduce(DataFrame.union, found).groupBy(*keys, "item_id").agg(*(F.max(m).alias(m) for m in measures))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **limits) -> DataFrame:
