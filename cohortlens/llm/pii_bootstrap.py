@@ -1,8 +1,8 @@
 """Find personal data by rules, then learn from the words around it where more stands.
 
 The rules' matches are seeds.  The two words before a seed form a lexical
-pattern, such as "reach me".  Patterns and the identifier-like words that
-follow them make a bipartite graph, which is scored in rounds: a pattern is as
+pattern, such as "reach me".  Patterns and what follows them, seeds and other
+identifier-like words, make a bipartite graph, which is scored in rounds: a pattern is as
 good as the mean of its instances, an instance as good as its best pattern, and
 seeds stay certain.  Patterns that end above a threshold and were seen with
 enough different seeds mark the unseen identifiers that follow them.
@@ -111,14 +111,19 @@ def find_personal_data(
 
 
 def _with_context(hits: DataFrame) -> DataFrame:
-    """Identifier-like words with the two words before them; ``seed``: a rule's match overlaps the word."""
-    order = Window.partitionBy("blob").orderBy("start", "end")
+    """Rules' matches and identifier-like words with the two words before them.
+
+    ``seed``: it is a rule's match, or a word that runs into one.  What begins within
+    a match is a part of it and has no context of its own.
+    """
+    order = Window.partitionBy("blob").orderBy("start", "end", "kind")
     ruled = F.col("kind") != "instance"
-    earlier = F.max(F.when(ruled, F.col("end"))).over(order)
+    earlier = F.max(F.when(ruled, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
     later = F.min(F.when(ruled, F.col("start"))).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    seed = F.coalesce(earlier > F.col("start"), F.lit(False)) | F.coalesce(later < F.col("end"), F.lit(False))
+    within = F.coalesce(earlier > F.col("start"), F.lit(False)) | (~ruled & F.coalesce(later == F.col("start"), F.lit(False)))
+    seed = ruled | F.coalesce(later < F.col("end"), F.lit(False))
     pattern = F.lower(F.regexp_extract("before", r"([^\x20\n]+[\x20\n]+[^\x20\n]+)[\x20\n(\"'=:]*$", 1))
-    rows = hits.withColumns({"seed": seed, "pattern": pattern}).where("kind = 'instance' and pattern <> ''")
+    rows = hits.withColumns({"within": within, "seed": seed, "pattern": pattern}).where("not within and pattern <> ''")
     return rows.select("blob", "pattern", "match", "start", "end", "seed")
 
 
