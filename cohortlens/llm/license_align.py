@@ -19,7 +19,42 @@ from pyspark.sql import functions as F
 from cohortlens.llm.leak_search import Lookup
 from cohortlens.llm.textblocks import Powers, blocks, words_of
 
-#: Notices and licence texts as their publishers word them.
+def _gnu(name: str, version: str, work: str = "program") -> str:
+    """The notice that the GNU licences ask for; its stops and last sentence changed with version 3."""
+    new = version == "3"
+    return (
+        f"This {work} is free software{':' if new else ';'} you can redistribute it and/or modify it under the terms of the GNU "
+        f"{name} as published by the Free Software Foundation{',' if new else ';'} either version {version} of the License, or "
+        f"(at your option) any later version.\n\nThis {work} is distributed in the hope that it will be useful, but WITHOUT ANY "
+        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU "
+        f"{name} for more details. You should have received a copy of the GNU {name} along with this {work}"
+    ) + (
+        ". If not, see <https://www.gnu.org/licenses/>."
+        if new
+        else "; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA."
+    )
+
+
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+    "the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+    "and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+_BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission. "
+)
+_BSD_END = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, '
+    "BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT "
+    "SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL "
+    "DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS "
+    "INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE "
+    "OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+#: Notices and licence texts as their publishers word them.  The part before an empty line grants the licence.
 TEMPLATES = {
     "mit-notice": "Released under the MIT License.",
     "apache-2.0-notice": "Licensed under the Apache License, Version 2.0.",
@@ -31,19 +66,43 @@ TEMPLATES = {
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
         "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
         "copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
+        '\n\nTHE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
+        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR "
+        "COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
+        "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
     ),
     "isc": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
+        '\n\nTHE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL '
+        "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, "
+        "OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF "
+        "CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
     ),
     "apache-2.0": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+        "\n\nUnless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+        '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific '
+        "language governing permissions and limitations under the License."
     ),
-    "gpl-3.0": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version."
+    "gpl-3.0": _gnu("General Public License", "3"),
+    "gpl-2.0": _gnu("General Public License", "2"),
+    "agpl-3.0": _gnu("Affero General Public License", "3"),
+    "lgpl-3.0": _gnu("Lesser General Public License", "3"),
+    "lgpl-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "bsd-2-clause": _BSD + _BSD_END,
+    "bsd-3-clause": _BSD + _BSD_NAMES + _BSD_END,
+    "mpl-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ),
+    "cc-by-4.0-notice": "Licensed under CC BY 4.0.",
+    "cc-by-sa-4.0-notice": "Licensed under CC BY-SA 4.0.",
+    "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc-by-sa-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "cc0-1.0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."
     ),
 }
 
@@ -112,12 +171,26 @@ def _stretches(numbers: np.ndarray, size: int, distinct: int, least: float) -> l
     return out
 
 
+def _best_fitting(rows: list[tuple]) -> list[tuple]:
+    """Without templates most of whose words in a text belong to one that fits better, as with versions of one licence."""
+    kept: dict[int, list[set[int]]] = {}
+    out = []
+    for *row, places in sorted(rows, key=lambda r: (r[0], -len(r[-1]), -r[2])):
+        others = kept.setdefault(row[0], [])
+        if all(2 * len(places & other) <= len(places) for other in others):
+            others.append(places)
+            out.append(tuple(row))
+    return out
+
+
 def find_licenses(
     docs: DataFrame, keys: list[str], templates: dict[str, str] | None = None, cover: float = 0.8, text_col: str = "text"
 ) -> DataFrame:
     """(keys, license, coverage, start_word, end_word): the best place of each template in each text.
 
-    A template counts from ``cover`` on; ties go to the first place.  Null and
+    A template counts from ``cover`` of its grant on, so a text cut off after that
+    is found, with the coverage it has; ties go to the first place.  Of templates
+    that share most words of a place the best fitting counts.  Null and
     empty texts hold no licence, repeated rows give rows of their own, an empty
     table gives none.  Whole texts are searched.
     """
@@ -126,6 +199,7 @@ def find_licenses(
     block = words_of(pa.array(list(templates.values()), pa.string()), Powers())
     vocabulary, numbers = np.unique(block.hashes, return_inverse=True)
     wanted = [numbers[a:b].tolist() for a, b in zip(block.first[:-1], block.first[1:])]
+    grants = [len(t.split("\n\n")[0].split()) for t in templates.values()]
     member = np.zeros((len(names) + 1, len(vocabulary) + 1), dtype=bool)  # the last column stands for other words
     for i, words in enumerate(wanted):
         member[i, words] = True
@@ -144,19 +218,22 @@ def find_licenses(
             owner, word = pairs // len(vocabulary), pairs % len(vocabulary)
             rows = []
             for i, words in enumerate(wanted):
-                present = np.bincount(owner[member[i, word]], minlength=part.num_rows)
-                distinct = len(set(words))
+                grant = np.unique(words[: grants[i]])
+                present = np.bincount(owner[np.isin(word, grant)], minlength=part.num_rows)
+                distinct = len(grant)
                 for t in np.flatnonzero(present >= cover * distinct).tolist():
                     own = found_words[block.first[t] : block.first[t + 1]]
                     own = np.where(member[i, own], own, -1)
-                    best = (0.0, 0, 0)
+                    best = (0.0, 0, 0, set())
                     for a, b in _stretches(own, len(words), distinct, cover * 0.8):
                         pairs_here = align(own[a:b].tolist(), words)
-                        if len(pairs_here) / len(words) > best[0]:
-                            best = (len(pairs_here) / len(words), a + pairs_here[0][0], a + pairs_here[-1][0] + 1)
-                    if best[0] >= cover:
+                        granted = sum(q < grants[i] for _, q in pairs_here) >= cover * grants[i]
+                        if granted and len(pairs_here) / len(words) > best[0]:
+                            places = {a + p for p, _ in pairs_here}
+                            best = (len(pairs_here) / len(words), min(places), max(places) + 1, places)
+                    if best[0] > 0:
                         rows.append((t, names[i], *best))
-            t, *rest = [list(c) for c in zip(*rows)] or [[] for _ in range(5)]
+            t, *rest = [list(c) for c in zip(*_best_fitting(rows))] or [[] for _ in range(5)]
             columns = [part.column(k + 1).take(pa.array(t, pa.int64())) for k in range(len(keys))]
             types = [pa.string(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
