@@ -7,8 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import leak_search, license_align, ngram_join, packing, pii_bootstrap, quality_mil, quality_votes, repeated_spans, secret_ledger
+from cohortlens.llm import (
+    filter_audit,
+    leak_search,
+    license_align,
+    multi_index,
+    ngram_join,
+    packing,
+    pii_bootstrap,
+    quality_mil,
+    quality_votes,
+    repeated_spans,
+    secret_ledger,
+    source_divergence,
+)
 from cohortlens.llm.spans import as_text, count_of
+from cohortlens.session import cut_lineage
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -89,3 +103,33 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without 200-byte strings that occur more than once."""
     kept = repeated_spans.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every one whose id is divisible by 20."""
+    vectors = read(spark, data_dir, "embeddings")
+    return multi_index.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabularies of a language's sources stand apart, and the terms that mark each source."""
+    return source_divergence.source_divergences(read(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per source, in each of their 120 orders.
+
+    A: under 50 words.  B: under 65 percent distinct words.  C: over 5 percent capitals.  D: a symbol.  E: the
+    text of a smaller id.  The labels tell how many good and how many toxic documents each step loses.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", F.col("source").alias("part"), filter_audit.text_failures(text).alias("fails"), F.unhex(F.sha2(text, 256)).alias("digest")
+    )
+    labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(
+        *(F.coalesce(F.bool_or(F.col(c) == 1), F.lit(False)).alias(mark) for c, mark in (("quality", "good"), ("toxic", "toxic")))
+    )
+    marked = docs.join(labels, "doc_id", "left").na.fill(False, ["good", "toxic"])
+    counted = filter_audit.repeats(cut_lineage(marked), "digest", "doc_id")
+    failed = counted.withColumn("fails", F.col("fails") + F.when(F.col("again"), 16).otherwise(0))
+    return filter_audit.audit_filters(failed, "ABCDE", "part", "fails", ["good", "toxic"], "n")
