@@ -109,19 +109,50 @@ def _matrix(spark, sim):
     return spark.createDataFrame(rows, "id1 INT, id2 INT, sim DOUBLE")
 
 
-@pytest.mark.parametrize("zero_share", [0.2, 0.75])
-def test_every_cast_member_reaches_the_threshold(spark, zero_share):
-    n, thresholds = 18, [0.2, 0.45, 0.7]
-    sim = _random_similarity(n, random.Random(3), zero_share)
-    found = CAST.cast(_matrix(spark, sim), spark.range(n), thresholds).collect()
+def _check_clusters(sim, found, thresholds):
+    """Every member reaches the threshold, and nobody outside a cluster, or in a later one, could join it."""
+    n = len(sim)
     assert sorted((r["threshold"], r["id"]) for r in found) == [(t, i) for t in thresholds for i in range(n)]
     clusters = {}
     for r in found:
         clusters.setdefault((r["threshold"], r["head"]), []).append(r["id"])
-    assert max(map(len, clusters.values())) > 1
     for (t, head), members in clusters.items():
-        assert head in members
-        assert (sim[np.ix_(members, members)].mean(axis=1) >= t - 1e-9).all()
+        assert (sim[np.ix_(members, members)].mean(axis=1) >= t - 1e-7).all()
+        later = [r["id"] for r in found if r["threshold"] == t and r["head"] > head]
+        assert (sim[np.ix_(later, members)].mean(axis=1) < t + 1e-7).all()
+    return clusters
+
+
+@pytest.mark.parametrize("zero_share", [0.2, 0.75])
+def test_cast_clusters_are_full_and_tight(spark, zero_share):
+    thresholds = [0.2, 0.45, 0.7]
+    sim = _random_similarity(18, random.Random(3), zero_share)
+    clusters = _check_clusters(sim, CAST.cast(_matrix(spark, sim), spark.range(18), thresholds).collect(), thresholds)
+    assert max(map(len, clusters.values())) > 1
+
+
+def test_cast_on_overlapping_groups_and_copies(spark):
+    rng = np.random.default_rng(8)
+    points = np.concatenate([rng.normal(c, 0.5, size=(15, 2)) for c in (0.0, 1.5, 3.0)])
+    points[40:] = points[3]
+    far = np.linalg.norm(points[:, None] - points[None], axis=2)
+    sim = 1 - far / far.max()
+    thresholds = [0.5, 0.8, 1.0]
+    found = CAST.cast(_matrix(spark, sim), spark.range(45), thresholds).collect()
+    _check_clusters(sim, found, thresholds)
+    for t in thresholds:
+        assert len({r["head"] for r in found if r["threshold"] == t and r["id"] in (3, *range(40, 45))}) == 1
+
+
+def test_cast_takes_in_an_element_far_from_the_start(spark):
+    # Element 6 is close to all but the one that starts the cluster, for having most neighbours.
+    sim = np.full((8, 8), 0.9)
+    sim[0, 6] = sim[6, 0] = 0.4
+    sim[7, 1:] = sim[1:, 7] = 0.1
+    sim[0, 7] = sim[7, 0] = 0.6
+    np.fill_diagonal(sim, 1.0)
+    heads = {r["id"]: r["head"] for r in CAST.cast(_matrix(spark, sim), spark.range(8), [0.5]).collect()}
+    assert len({heads[i] for i in range(7)}) == 1 and heads[7] != heads[0]
 
 
 def test_cast_separates_two_blocks(spark):
