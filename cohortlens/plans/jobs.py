@@ -219,7 +219,7 @@ def dbscan_cluster_profile(
     written as a table of their own.
     """
     vectors = cut_lineage(C.cadd_impact_vectors(table(spark, data_dir, "variant_calls"), table(spark, data_dir, "sample_rejects")))
-    found = cut_lineage(D.dbscan(vectors.select("id", F.slice("features", 1, 3).alias("features")), eps, min_points))
+    found = cut_lineage(D.dbscan(vectors.select("id", F.slice("features", 1, 3).alias("features")), eps, min_points, dims=3))
     names = found.where(F.col("flag") == F.lit(D.CORE)).groupBy("cluster").agg(F.min("id").alias("name"))
     members = found.join(names, "cluster", "left").select("id", F.coalesce("name", F.lit("noise")).alias("cluster"))
     terms = G.latest_terms(table(spark, data_dir, "phenotype_records"))
@@ -290,7 +290,7 @@ def cast_threshold_sweep(
 
 def dbscan_cadd_clustering(spark: SparkSession, data_dir: str, eps: float = 0.5, min_points: int = 5, output_dir: str | None = None) -> DataFrame:
     pts = cadd_points(spark, data_dir, without_rejects=True)
-    res = D.dbscan(pts, eps, min_points)
+    res = D.dbscan(pts, eps, min_points, dims=3)
     path = sinks.write_table(res, output_path(spark, "dbscan_assignments", output_dir))
     back = spark.read.parquet(path)
     _report(back, "id", output_path(spark, "dbscan_report", output_dir))
@@ -312,7 +312,7 @@ def clinical_kmeans_evaluation(spark: SparkSession, data_dir: str, k: int = 4, r
 
 def clinical_dbscan(spark: SparkSession, data_dir: str, eps: float = 0.5, min_points: int = 4, output_dir: str | None = None) -> DataFrame:
     v = clinical_vectors(spark, data_dir).select(F.col("visit_id").alias("id"), "features")
-    res = D.dbscan(v, eps, min_points)
+    res = D.dbscan(v, eps, min_points, dims=6)
     path = sinks.write_table(res, output_path(spark, "clinical_dbscan", output_dir))
     back = spark.read.parquet(path)
     sinks.write_predictions_csv(back, output_path(spark, "clinical_dbscan_predictions", output_dir))

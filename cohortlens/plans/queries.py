@@ -21,7 +21,7 @@ from ..operators import pairs as PR
 from ..operators import pca as PCA
 from ..operators import select as B
 from ..operators.ids import dense_ids
-from ..session import cut_lineage
+from ..session import cut_lineage, write_and_read
 from .inputs import cadd_points, clinical_rows, clinical_vectors, quality_calls, raw_cadd_points, table
 
 # Weights of the clinical distance: temperature, then the five symptoms in order.
@@ -297,11 +297,11 @@ MIN_POINTS = 5
 
 
 def eps_neighbours(spark: SparkSession, data_dir: str, eps: float = EPS) -> DataFrame:
-    return D.eps_neighbours(cadd_points(spark, data_dir), eps)
+    return D.eps_neighbours(cadd_points(spark, data_dir), eps, dims=3)
 
 
 def dbscan_flags(spark: SparkSession, data_dir: str, eps: float = EPS, min_points: int = MIN_POINTS) -> DataFrame:
-    return D.flags(cadd_points(spark, data_dir), eps, min_points)
+    return D.flags(cadd_points(spark, data_dir), eps, min_points, dims=3)
 
 
 def cell_histogram(spark: SparkSession, data_dir: str, eps: float = EPS) -> DataFrame:
@@ -331,8 +331,8 @@ def dbscan_assign(spark: SparkSession, data_dir: str, eps: float = EPS, min_poin
     pts = cut_lineage(cadd_points(spark, data_dir))
     fitted = pts.where(is_disease("id"))
     new = pts.where(~is_disease("id"))
-    clustering = D.dbscan(fitted, eps, min_points)
-    return D.assign_new_points(fitted, clustering, new, eps)
+    index = write_and_read(D.core_index(fitted, D.dbscan(fitted, eps, min_points, dims=3), eps))
+    return D.assign_new_points(index, new, eps, dims=3)
 
 
 # ---------------------------------------------------------------------------

@@ -84,14 +84,48 @@ def test_dbscan_matches_brute_force(spark, dims):
     pts[61] = [-0.4] + [-9.0] * (dims - 1)  # far from everything
     df = spark.createDataFrame([(i, v) for i, v in pts.items()], "id INT, features ARRAY<DOUBLE>")
     eps, min_points = 0.6, 4
-    got = {r["id"]: (r["cluster"], r["flag"]) for r in D.dbscan(df, eps, min_points).collect()}
+    got = {r["id"]: (r["cluster"], r["flag"]) for r in D.dbscan(df, eps, min_points, dims=len(pts[min(pts)])).collect()}
     assert got == _brute_dbscan(pts, eps, min_points)
 
 
+def test_dbscan_in_crowded_cells_and_across_gaps(spark):
+    # Crowded cells, two of them just within and two just beyond eps of each other, and a chain of single core points.
+    rng = random.Random(5)
+    spots = [(0.0, 0.0), (0.58, 0.0), (0.0, 3.0), (0.72, 3.0)]
+    pts = {100 * k + i: [x + rng.uniform(0, 0.05), y + rng.uniform(0, 0.05)] for k, (x, y) in enumerate(spots) for i in range(12)}
+    pts |= {500 + i: [6.0 + 0.3 * i, -2.0] for i in range(9)}
+    pts[600] = [0.62 + 0.5, 0.0]
+    df = spark.createDataFrame([(i, v) for i, v in pts.items()], "id INT, features ARRAY<DOUBLE>").repartition(3)
+    for eps in (0.6, 0.65):
+        got = {r["id"]: (r["cluster"], r["flag"]) for r in D.dbscan(df, eps, 4, dims=2).collect()}
+        assert got == _brute_dbscan(pts, eps, 4)
+    flags = {r["id"]: (r["n_neighbours"], r["flag"]) for r in D.flags(df, 0.6, 4, dims=2).collect()}
+    near = {i: sum(math.dist(p, q) <= 0.6 for q in pts.values()) for i, p in pts.items()}
+    want = _brute_dbscan(pts, 0.6, 4)
+    assert flags == {i: (near[i], want[i][1]) for i in pts}
+
+
+def test_new_points_join_the_nearest_core_point(spark):
+    rng = random.Random(6)
+    old = {i: [rng.gauss(c, 0.4) for _ in range(3)] for c in (0, 2) for i in range(40 * c, 40 * c + 40)}
+    old[200] = [9.0, 9.0, 9.0]
+    new = {i: [rng.uniform(-1, 3) for _ in range(3)] for i in range(60)} | {90: [9.0, 9.0, 9.1], 91: old[3]}
+    schema = "id INT, features ARRAY<DOUBLE>"
+    fitted = spark.createDataFrame(list(old.items()), schema)
+    clustering = D.dbscan(fitted, 0.5, 5, dims=3)
+    index = D.core_index(fitted, clustering, 0.5)
+    got = {r["id"]: (r["cluster"], r["nearest_core"]) for r in D.assign_new_points(index, spark.createDataFrame(list(new.items()), schema), 0.5, dims=3).collect()}
+    core = {r["id"]: r["cluster"] for r in clustering.where("flag = 'core'").collect()}
+    assert len(set(core.values())) > 1
+    for i, p in new.items():
+        best = min((math.dist(p, old[c]), c) for c in core)
+        assert got[i] == ((core[best[1]], best[1]) if best[0] <= 0.5 else (0, None))
+
+
 def test_eps_neighbours_negative_and_boundary_coordinates(spark):
     pts = {1: [-0.5, 0.0], 2: [0.5, 0.0], 3: [-1.5, 0.0], 4: [0.0, -1.0], 5: [10.0, 10.0]}
     df = spark.createDataFrame([(i, v) for i, v in pts.items()], "id INT, features ARRAY<DOUBLE>")
-    got = {(r["id1"], r["id2"]) for r in D.eps_neighbours(df, 1.0).collect()}
+    got = {(r["id1"], r["id2"]) for r in D.eps_neighbours(df, 1.0, dims=2).collect()}
     want = {(i, j) for i in pts for j in pts if math.dist(pts[i], pts[j]) <= 1.0}
     assert got == want
 
