@@ -2,14 +2,15 @@
 
 Every job reads a data folder, writes its tables under ``output_dir`` (by
 default a sub-folder of the session's work folder, see ``session.output_root``)
-in a new folder of its run, and returns the written result read back from
-storage.
+in a new folder of its run, which replaces the earlier version (see
+``sources.outputs``), and returns the written result read back from storage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.encoding import IMPACTS, cohort_of, is_disease, prefix_label
 from ..functions.vectors import mean_vector
@@ -22,8 +23,10 @@ from ..operators import pairs as PR
 from ..operators import profile as G
 from ..operators import select as B
 from ..operators.ids import dense_ids
-from ..session import cut_lineage, output_path
+from ..session import cut_lineage
 from ..sources import sinks
+from ..sources.outputs import replace_output
+from ..sources.tables import PHENOTYPE_RECORDS, read_tsv
 from .inputs import cadd_points, clinical_vectors, quality_calls, table
 
 COHORT_SIZE = 50
@@ -50,7 +53,7 @@ def align_variants(spark: SparkSession, data_dir: str, n: int = COHORT_SIZE, out
     q, patients = _non_rejected_quality_patients(spark, data_dir)
     cohort = B.first_n(patients, "patient", n)
     vectors = C.aligned_vectors(q, cohort)
-    path = sinks.write_features(vectors, output_path(spark, "aligned_variants", output_dir))
+    path = replace_output(spark, "aligned_variants", lambda p: sinks.write_features(vectors, p), output_dir)
     return sinks.read_features(spark, path)
 
 
@@ -61,23 +64,32 @@ def align_variants_two_cohorts(spark: SparkSession, data_dir: str, n: int = COHO
     healthy = B.first_n(patients.where(~is_disease("patient")), "patient", n)
     vectors = C.aligned_vectors(q, disease.unionByName(healthy))
     out = vectors.select("id", cohort_of("id").alias("cohort"), "features")
-    path = sinks.write_features(out, output_path(spark, "aligned_variants_two_cohorts", output_dir))
+    path = replace_output(spark, "aligned_variants_two_cohorts", lambda p: sinks.write_features(out, p), output_dir)
     return sinks.read_features(spark, path, "id STRING, cohort STRING, features ARRAY<DOUBLE>")
 
 
 def cadd_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     vectors = cadd_points(spark, data_dir, without_rejects=True)
-    path = sinks.write_features(vectors, output_path(spark, "cadd_features", output_dir))
+    path = replace_output(spark, "cadd_features", lambda p: sinks.write_features(vectors, p), output_dir)
     return sinks.read_features(spark, path)
 
 
 def cadd_impact_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     calls = table(spark, data_dir, "variant_calls")
     vectors = C.cadd_impact_vectors(calls, table(spark, data_dir, "sample_rejects"))
-    path = sinks.write_features(vectors, output_path(spark, "cadd_impact_features", output_dir))
+    path = replace_output(spark, "cadd_impact_features", lambda p: sinks.write_features(vectors, p), output_dir)
     return sinks.read_features(spark, path)
 
 
+def load_phenotype_file(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+    """Phenotype records of a tab-separated file, with malformed lines in ``bad_line`` and in a table of their own."""
+    schema = T.StructType([PHENOTYPE_RECORDS[c] for c in ("record_id", "patient", "recorded_at", "hpo_terms")])
+    records = read_tsv(spark, path, schema)
+    bad = records.where(F.col("bad_line").isNotNull()).select("bad_line")
+    replace_output(spark, "phenotype_bad_lines", lambda p: sinks.write_table(bad, p), output_dir)
+    return records
+
+
 def _write_matrix(spark: SparkSession, elements: DataFrame, matrix_by_name: DataFrame, name: str, output_dir: str | None) -> DataFrame:
     """Map names to element ids, write (elements, matrix), read the matrix back."""
     e1 = elements.select(F.col("name").alias("id1"), F.col("id").alias("e1"))
@@ -85,8 +97,7 @@ def _write_matrix(spark: SparkSession, elements: DataFrame, matrix_by_name: Data
     matrix = matrix_by_name.join(e1, "id1").join(e2, "id2").select(
         F.col("e1").alias("id1"), F.col("e2").alias("id2"), "sim"
     )
-    path = output_path(spark, name, output_dir)
-    sinks.write_matrix(elements, matrix, path)
+    path = replace_output(spark, name, lambda p: sinks.write_matrix(elements, matrix, p), output_dir)
     _, back = sinks.read_matrix(spark, path)
     return back
 
@@ -121,9 +132,9 @@ def kmeans_cohort_clustering(
     """K-Means with outlier pruning on standardised CADD statistics; writes assignments and a report."""
     pts = cadd_points(spark, data_dir, without_rejects=True)
     assignment, _ = K.pruned(pts, k, limit, max_iter, seed)
-    path = sinks.write_table(assignment, output_path(spark, "kmeans_assignments", output_dir))
+    path = replace_output(spark, "kmeans_assignments", lambda p: sinks.write_table(assignment, p), output_dir)
     back = spark.read.parquet(path)
-    G.member_report(back).write.text(output_path(spark, "kmeans_report", output_dir))
+    replace_output(spark, "kmeans_report", lambda p: G.member_report(back).write.text(p), output_dir)
     return back
 
 
@@ -224,7 +235,7 @@ def dbscan_cluster_profile(
     members = found.join(names, "cluster", "left").select("id", F.coalesce("name", F.lit("noise")).alias("cluster"))
     terms = G.latest_terms(table(spark, data_dir, "phenotype_records"))
     shares = G.term_shares(G.term_counts(terms, members.withColumnRenamed("id", "patient")))
-    carriers = spark.read.parquet(sinks.write_table(shares, output_path(spark, "dbscan_terms", output_dir)))
+    carriers = spark.read.parquet(replace_output(spark, "dbscan_terms", lambda p: sinks.write_table(shares, p), output_dir))
     top = carriers.groupBy("cluster").agg(F.min(F.struct(-F.col("n"), "term", "n", "share_pct")).alias("t"))
     return _impact_means(members, vectors).join(top, "cluster", "left").select(
         "cluster", "n_members", "mean_vector", *(f"mean_{level.lower()}" for level in IMPACTS),
@@ -265,6 +276,13 @@ def cast_clusters(spark: SparkSession, data_dir: str, threshold: float = 0.5) ->
     return CAST.number_clusters(res).select("id", "cluster")
 
 
+def cast_metadata_clusters(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """CAST at one threshold over all patients, similar by their standardised CADD statistics: (id, cluster)."""
+    pts = cut_lineage(cadd_points(spark, data_dir, without_rejects=True))
+    sim = PR.similarity_from_distance(PR.pair_distances(pts), pts, key="id")
+    return CAST.number_clusters(CAST.cast(sim, pts.select("id"), [threshold])).select("id", "cluster")
+
+
 def cast_threshold_sweep(
     spark: SparkSession, data_dir: str, lo: float = 0.05, hi: float = 0.92, m: int = 20, stop: float = 0.01, output_dir: str | None = None
 ) -> DataFrame:
@@ -284,16 +302,16 @@ def cast_threshold_sweep(
     out = clustering.join(labels, "id").select(
         "id", "cluster", F.col("label").alias("population"), F.lit(best_t).alias("threshold"), F.lit(best_s).alias("rand_index")
     )
-    path = sinks.write_table(out, output_path(spark, "cast_sweep", output_dir))
+    path = replace_output(spark, "cast_sweep", lambda p: sinks.write_table(out, p), output_dir)
     return spark.read.parquet(path)
 
 
 def dbscan_cadd_clustering(spark: SparkSession, data_dir: str, eps: float = 0.5, min_points: int = 5, output_dir: str | None = None) -> DataFrame:
     pts = cadd_points(spark, data_dir, without_rejects=True)
     res = D.dbscan(pts, eps, min_points, dims=3)
-    path = sinks.write_table(res, output_path(spark, "dbscan_assignments", output_dir))
+    path = replace_output(spark, "dbscan_assignments", lambda p: sinks.write_table(res, p), output_dir)
     back = spark.read.parquet(path)
-    _report(back, "id", output_path(spark, "dbscan_report", output_dir))
+    replace_output(spark, "dbscan_report", lambda p: _report(back, "id", p), output_dir)
     return back
 
 
@@ -313,9 +331,9 @@ def clinical_kmeans_evaluation(spark: SparkSession, data_dir: str, k: int = 4, r
 def clinical_dbscan(spark: SparkSession, data_dir: str, eps: float = 0.5, min_points: int = 4, output_dir: str | None = None) -> DataFrame:
     v = clinical_vectors(spark, data_dir).select(F.col("visit_id").alias("id"), "features")
     res = D.dbscan(v, eps, min_points, dims=6)
-    path = sinks.write_table(res, output_path(spark, "clinical_dbscan", output_dir))
+    path = replace_output(spark, "clinical_dbscan", lambda p: sinks.write_table(res, p), output_dir)
     back = spark.read.parquet(path)
-    sinks.write_predictions_csv(back, output_path(spark, "clinical_dbscan_predictions", output_dir))
+    replace_output(spark, "clinical_dbscan_predictions", lambda p: sinks.write_predictions_csv(back, p), output_dir)
     return back.select(F.col("id").alias("visit_id"), "cluster", "flag")
 
 

@@ -1,7 +1,7 @@
 """Sinks: feature and matrix tables (Parquet), text reports and CSV predictions.
 
-Every write goes to a folder of its own run (see ``session.output_path``)
-and fails rather than replace anything already at the path.  Single-file outputs
+Every write fails rather than overwrite anything already at the path;
+``outputs.replace_output`` gives each run a new one.  Single-file outputs
 (a report, a CSV export) are ``repartition(1)`` after a sort: the upstream
 plan stays parallel and only the final write is one task.
 """
@@ -17,18 +17,18 @@ ELEMENTS_SCHEMA = "id BIGINT, name STRING"
 PREDICTIONS_HEADER = ["Patient ID", "Cluster ID"]
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None, replace: bool = False) -> str:
-    """Write Parquet to a new ``path``; ``replace`` is only for a path this same run wrote."""
-    writer = df.write.mode("overwrite" if replace else "errorifexists")
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> str:
+    """Write Parquet to a new ``path``."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return path
 
 
-def write_features(features: DataFrame, path: str, replace: bool = False) -> str:
+def write_features(features: DataFrame, path: str) -> str:
     """Write (id, features[, ...]) vectors to a new folder ``path`` (see ``write_table``)."""
-    return write_table(features, path, replace=replace)
+    return write_table(features, path)
 
 
 def read_features(spark: SparkSession, path: str, schema: str = FEATURES_SCHEMA) -> DataFrame:

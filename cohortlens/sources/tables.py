@@ -7,7 +7,7 @@ Parquet predicate pushdown and column pruning apply to every query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,9 +86,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_tsv(spark: SparkSession, path: str | list[str], schema: T.StructType, header: bool = False) -> DataFrame:
-    """Read tab-separated text by position into declared, typed columns."""
-    return spark.read.csv(path, sep="\t", schema=schema, header=header, mode="PERMISSIVE")
+def _tsv_text(field: Column) -> Column:
+    """The text of a field: \\N is null, and \\\\, \\t, \\n and \\r stand for a backslash, tab, line feed and carriage return."""
+    parts = F.split(field, r"\\\\", -1)
+
+    def plain(part: Column) -> Column:
+        for mark, char in (("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r")):
+            part = F.replace(part, F.lit(mark), F.lit(char))
+        return part
+
+    return F.when(field != "\\N", F.array_join(F.transform(parts, plain), "\\"))
+
+
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Tab-separated text in typed columns, and ``bad_line`` with the whole line where it does not fit them.
+
+    A line fits if it has as many fields as ``schema`` and every long and timestamp (in microseconds since 1970)
+    is a whole number.  The other columns are null on a bad line, so that each line gives one row.
+    """
+    line, fields = F.col("value"), F.split("value", "\t", -1)
+    fits = F.size(fields) == len(schema)
+    columns = []
+    for i, field in enumerate(schema):
+        text = F.get(fields, F.lit(i))
+        if isinstance(field.dataType, (T.LongType, T.TimestampType)):
+            number = F.when(text.rlike("^-?[0-9]+$"), text).try_cast("long")
+            fits = fits & number.isNotNull()
+            columns.append(F.timestamp_micros(number) if isinstance(field.dataType, T.TimestampType) else number)
+        elif isinstance(field.dataType, T.StringType):
+            columns.append(_tsv_text(text))
+        else:
+            raise ValueError(f"column {field.name} has a type that text files do not hold here: {field.dataType}")
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(*(F.when(fits, c).alias(f.name) for c, f in zip(columns, schema)), F.when(~fits, line).alias("bad_line"))
 
 
 def read_gene_list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
