@@ -7,8 +7,10 @@ over the block; equal words have equal hashes wherever they stand.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,17 @@ _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
+def once_a_process(key: object, make: Callable[[], object]) -> object:
+    """What ``make`` returned when a task of this Python process first asked for ``key``.
+
+    Functions are sent to the workers by value, so their modules' own variables last for one task only.
+    """
+    kept = sys.modules.setdefault("_text_workers", ModuleType("_text_workers")).__dict__.setdefault("kept", {})
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
+
+
 def _byte_values() -> np.ndarray:
     values = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
     values[65:91] = values[97:123]
