@@ -37,6 +37,8 @@ COMMON = 3.0
 STEP = 1 << 18
 #: Shorter answers, such as "yes" or a number, tell nothing: one changed word would hide the item.
 ANSWER_WORDS = 3
+#: Items with fewer different words, such as "yes" or "the end", stand in harmless texts too.
+LEAST_WORDS = 8
 #: From this share on an item is there, whatever happened to its answer.
 WHOLE = 0.9
 
@@ -61,18 +63,24 @@ def _answer_start(text: str) -> int | None:
     return len(text[: ends[-1]].split()) if ends and len(text[ends[-1] :].split()) >= ANSWER_WORDS else None
 
 
-def read_items(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> tuple[list[Items], np.ndarray]:
+def short_items(benchmark: DataFrame, least: int = LEAST_WORDS, text_col: str = "text") -> DataFrame:
+    """The rows of ``benchmark`` that no search looks for, as they have fewer than ``least`` different words."""
+    words = F.array_distinct(F.filter(F.split(F.lower(F.coalesce(text_col, F.lit(""))), "[ \\t-\\r]+"), lambda w: w != ""))
+    return benchmark.where(F.size(words) < least)
+
+
+def read_items(benchmark: DataFrame, least: int = LEAST_WORDS, id_col: str = "item_id", text_col: str = "text") -> tuple[list[Items], np.ndarray]:
     """The benchmark on the driver, longest items first, and its vocabulary: it is the set of queries, not part of the corpus.
 
     The longest item of a group has less than twice the words of the shortest.
-    Items without words are left out; repeated ones stay.
+    Items with fewer than ``least`` different words are left out; repeated ones stay.
     """
     rows = [r for r in benchmark.select(id_col, F.lower(text_col)).collect() if r[1] and r[1].strip()]
     block = words_of(pa.array([r[1] for r in rows], pa.string()), Powers())
     vocabulary, numbers = np.unique(block.hashes, return_inverse=True)
     words = [numbers[a:b].astype(np.int32) for a, b in zip(block.first[:-1], block.first[1:])]
     groups: list[Items] = []
-    for i in sorted((i for i, w in enumerate(words) if len(w)), key=lambda i: -len(words[i])):
+    for i in sorted((i for i, w in enumerate(words) if len(np.unique(w)) >= least), key=lambda i: -len(words[i])):
         if not groups or 2 * len(words[i]) <= groups[-1].span:
             groups.append(Items([], [], [], len(words[i])))
         groups[-1].ids.append(rows[i][0])
@@ -351,13 +359,15 @@ def find_leaks(
     near: float = 0.45,
     cover: float = 0.7,
     answer_cover: float = 0.5,
+    least: int = LEAST_WORDS,
     text_col: str = "text",
 ) -> DataFrame:
     """(keys, item_id, cosine, covered, answer_covered): the items found in each text, at their best passage.
 
     ``keys`` names the columns that identify a text.  ``answer_covered`` is null
     for items without a question and an answer of several words.  Texts and items
-    that are null or have no words match nothing; without any item, or any text,
+    that are null or have no words match nothing, nor do items with fewer than ``least`` different words (``short_items``
+    lists them); without any item, or any text,
     there are no rows.  Repeated texts, and repeated items, each give rows of
     their own.
     """
@@ -368,7 +378,7 @@ def find_leaks(
     schema = ", ".join(
         [*(f"`{k}` {kinds[k]}" for k in keys), f"item_id {item_kind}", "cosine double, covered double, answer_covered double"]
     )
-    groups, vocabulary = read_items(benchmark)
+    groups, vocabulary = read_items(benchmark, least)
     if not groups:
         return docs.sparkSession.createDataFrame([], schema)
     idf = count_terms(texts, groups, vocabulary)

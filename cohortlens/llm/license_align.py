@@ -9,7 +9,7 @@ template's words that end up aligned.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +60,8 @@ TEMPLATES = {
     "apache-2.0-notice": "Licensed under the Apache License, Version 2.0.",
     "cc-by-nc-4.0-notice": "Licensed under CC BY-NC 4.0.",
     "gpl-3.0-notice": "This work is licensed under the GNU General Public License, version 3.",
+    "gpl-2.0-notice": "This work is licensed under the GNU General Public License, version 2.",
+    "bsd-notice": "Released under the BSD License.",
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
@@ -107,6 +109,50 @@ TEMPLATES = {
 }
 
 
+#: The words that tell a licence and its version from others: without them the rest of a notice says nothing.
+NAMES = {
+    "mit-notice": ["MIT"],
+    "bsd-notice": ["BSD"],
+    "apache-2.0-notice": ["Apache", "2.0"],
+    "apache-2.0": ["Apache", "2.0"],
+    "cc-by-nc-4.0-notice": ["BY-NC", "4.0"],
+    "cc-by-4.0-notice": ["BY", "4.0"],
+    "cc-by-sa-4.0-notice": ["BY-SA", "4.0"],
+    "cc-by-4.0": ["Attribution", "4.0"],
+    "cc-by-sa-4.0": ["Attribution-ShareAlike", "4.0"],
+    "gpl-3.0-notice": ["General", "3"],
+    "gpl-2.0-notice": ["General", "2"],
+    "gpl-3.0": ["General", "3"],
+    "gpl-2.0": ["General", "2"],
+    "agpl-3.0": ["Affero", "3"],
+    "lgpl-3.0": ["Lesser", "3"],
+    "lgpl-2.1": ["Lesser", "2.1"],
+    "mpl-2.0": ["Mozilla", "2.0"],
+}
+
+
+def _bare(word: str) -> str:
+    return word.lower().strip(".,;:!?()[]<>\"'")
+
+
+def _is_named(pairs: list[tuple[int, int]], names: list[tuple[int, str]], text: Callable[[int, int], list[str]]) -> bool:
+    """Whether each of a template's ``names`` (place, word) stands where its neighbours are aligned, whatever stops surround it.
+
+    ``text`` gives the words of the text from one place to another.
+    """
+    aligned = {q: p for p, q in pairs}
+    for place, name in names:
+        if place in aligned:
+            continue
+        before = [(q, p) for q, p in aligned.items() if q < place]
+        after = [(q, p) for q, p in aligned.items() if q > place]
+        start = max(before)[1] + 1 if before else min(after)[1] - 2 * (min(after)[0] - place)
+        end = min(after)[1] if after else start + 2 * (place - max(before)[0])
+        if name not in map(_bare, text(start, end)):
+            return False
+    return True
+
+
 def _once(words: list[int], start: int, end: int) -> dict[int, int]:
     """Place of every word that occurs exactly once in words[start:end]."""
     places: dict[int, int] = {}
@@ -184,18 +230,28 @@ def _best_fitting(rows: list[tuple]) -> list[tuple]:
 
 
 def find_licenses(
-    docs: DataFrame, keys: list[str], templates: dict[str, str] | None = None, cover: float = 0.8, text_col: str = "text"
+    docs: DataFrame,
+    keys: list[str],
+    templates: dict[str, str] | None = None,
+    names: dict[str, list[str]] | None = None,
+    cover: float = 0.8,
+    text_col: str = "text",
 ) -> DataFrame:
     """(keys, license, coverage, start_word, end_word): the best place of each template in each text.
 
     A template counts from ``cover`` of its grant on, so a text cut off after that
-    is found, with the coverage it has; ties go to the first place.  Of templates
+    is found, with the coverage it has; ties go to the first place.  The words that
+    ``names`` lists for it must be there at any coverage.  Of templates
     that share most words of a place the best fitting counts.  Null and
     empty texts hold no licence, repeated rows give rows of their own, an empty
     table gives none.  Whole texts are searched.
     """
-    templates = templates or TEMPLATES
+    templates, named = templates or TEMPLATES, NAMES if names is None else names
     names = list(templates)
+    needed = []
+    for name, template in templates.items():
+        bare = [_bare(w) for w in template.split()]
+        needed.append([(bare.index(_bare(w)), _bare(w)) for w in named.get(name, [])])
     block = words_of(pa.array(list(templates.values()), pa.string()), Powers())
     vocabulary, numbers = np.unique(block.hashes, return_inverse=True)
     wanted = [numbers[a:b].tolist() for a, b in zip(block.first[:-1], block.first[1:])]
@@ -225,11 +281,17 @@ def find_licenses(
                     own = found_words[block.first[t] : block.first[t + 1]]
                     own = np.where(member[i, own], own, -1)
                     best = (0.0, 0, 0, set())
+
+                    def words_at(start: int, end: int, first: int = int(block.first[t]), last: int = int(block.first[t + 1])) -> list[str]:
+                        places = range(max(first + start, first), min(first + end, last))
+                        return [block.data[block.starts[i] : block.ends[i]].tobytes().decode(errors="replace") for i in places]
+
                     for a, b in _stretches(own, len(words), distinct, cover * 0.8):
                         pairs_here = align(own[a:b].tolist(), words)
                         granted = sum(q < grants[i] for _, q in pairs_here) >= cover * grants[i]
-                        if granted and len(pairs_here) / len(words) > best[0]:
-                            places = {a + p for p, _ in pairs_here}
+                        pairs_here = [(a + p, q) for p, q in pairs_here]
+                        if granted and len(pairs_here) / len(words) > best[0] and _is_named(pairs_here, needed[i], words_at):
+                            places = {p for p, _ in pairs_here}
                             best = (len(pairs_here) / len(words), min(places), max(places) + 1, places)
                     if best[0] > 0:
                         rows.append((t, names[i], *best))

@@ -99,6 +99,16 @@ class Model:
         return self.forward(self.standardised(x), before)["score"]
 
 
+@dataclass
+class Constant:
+    """The same score for every text, where there is nothing to learn from."""
+
+    value: float
+
+    def score(self, x: np.ndarray, before: np.ndarray) -> np.ndarray:
+        return np.full(len(before) - 1, self.value)
+
+
 def fit(
     x: np.ndarray, before: np.ndarray, label: np.ndarray, weight: np.ndarray, hidden: int = 24, steps: int = 300, rate: float = 0.02
 ) -> Model:
@@ -132,18 +142,19 @@ def fit(
     return model
 
 
-def learn_quality(labelled: DataFrame, docs: DataFrame, sample: int = 3000, id_col: str = "doc_id", text_col: str = "text") -> Model:
+def learn_quality(labelled: DataFrame, docs: DataFrame, sample: int = 3000, id_col: str = "doc_id", text_col: str = "text") -> Model | Constant:
     """Fit on at most ``sample`` documents of each label, 0 and 1, weighted to the labels' true shares.
 
     ``labelled`` has the columns ``doc_id`` and ``label``.  Null labels and ids,
-    and ids with both labels, teach nothing.  Without both labels there is
-    nothing to tell apart, which is an error.
+    and ids with both labels, teach nothing.  Where documents of either label are missing there is
+    nothing to tell apart, and every text scores the share of label 1, or 1 without any label.
     """
     clean = labelled.where("doc_id is not null and label is not null").groupBy("doc_id")
     clean = clean.agg(F.min("label").alias("label"), F.max("label").alias("most")).where("label = most").drop("most")
     shares = {r["label"]: r["count"] for r in clean.groupBy("label").count().collect()}
+    share = shares.get(1, 0) / sum(shares.values()) if shares else 1.0
     if set(shares) != {0, 1}:
-        raise ValueError("labels must hold both 0 and 1")
+        return Constant(share)
     chosen = [clean.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
     bags = F.broadcast(chosen[0].unionByName(chosen[1]))  # at most 2 * sample rows
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).join(bags, "doc_id")
@@ -158,18 +169,20 @@ def learn_quality(labelled: DataFrame, docs: DataFrame, sample: int = 3000, id_c
     got = rows.select("text", "label").mapInArrow(features, "x binary, label int").collect()
     x = [np.frombuffer(r["x"], dtype=np.float32).reshape(-1, N_FEATURES) for r in got]
     label = np.array([r["label"] for r in got])
+    if len(set(label.tolist())) < 2:
+        return Constant(share)
     weight = np.where(label == 1, shares[1] / max((label == 1).sum(), 1), shares[0] / max((label == 0).sum(), 1))
     before = np.concatenate([[0], np.cumsum([len(b) for b in x])])
     return fit(np.concatenate(x), before, label, weight)
 
 
-def score_quality(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1, over whole texts.
+def score_quality(docs: DataFrame, model: Model | Constant, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``docs`` with ``score_col``, from 0 to 1, over whole texts; a column of that name gives way.
 
     Null and empty texts get the score of a passage without words.  Other
     columns, null ids and repeated rows pass through; an empty table stays empty.
     """
-    rows = docs.drop("score").withColumn("_text", F.col(text_col).cast("string"))
+    rows = docs.drop(score_col).withColumn("_text", F.col(text_col).cast("string"))
     names = [c for c in rows.columns if c != "_text"]
     rows = rows.select(*names, "_text")
 
@@ -178,9 +191,9 @@ def score_quality(docs: DataFrame, model: Model, text_col: str = "text") -> Data
         for part in blocks(batches, len(names)):
             found = model.score(*encode(words_of(part.column(len(names)), powers)))
             columns = [part.column(i) for i in range(len(names))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.float64())], names=[*names, "score"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.float64())], names=[*names, score_col])
 
     from pyspark.sql.types import DoubleType, StructField, StructType
 
     fields = [f for f in rows.schema.fields if f.name != "_text"]
-    return rows.mapInArrow(scores, StructType([*fields, StructField("score", DoubleType())]))
+    return rows.mapInArrow(scores, StructType([*fields, StructField(score_col, DoubleType())]))

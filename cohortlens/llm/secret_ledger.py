@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.spans import Pattern, located
 
-LEDGER = "blob string, scanned array<string>, spans array<struct<start:long,rank:int,kind:string,end:long>>"
+_SPANS = "array<struct<start:long,rank:int,kind:string,end:long,version:int>>"
+LEDGER = f"blob string, scanned array<string>, spans {_SPANS}"
 
 
 @dataclass(frozen=True)
@@ -46,11 +47,6 @@ RULES = (
 )
 
 
-def contents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with the column ``blob``, the address of its text; a null text is an empty one."""
-    return docs.withColumn("blob", F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256))
-
-
 def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
     """New ledger rows: each content with the rule versions that had not seen it, and their findings.
 
@@ -71,26 +67,37 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[R
         blobs = blobs.where(F.size("todo") > 0).drop("seen")
     kinds = F.transform("todo", lambda r: F.substring_index(r, "@", 1))
     rank = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.pattern.kind), F.lit(i))])
+    version = F.create_map(*[x for r in rules for x in (F.lit(r.pattern.kind), F.lit(r.version))])
     found = (
         located(blobs, "blob", [r.pattern for r in rules], only=kinds)
         .groupBy("blob")
-        .agg(F.sort_array(F.collect_list(F.struct("start", rank[F.col("kind")].alias("rank"), "kind", "end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", rank[F.col("kind")].alias("rank"), "kind", "end", version[F.col("kind")].alias("version")))).alias("spans"))
     )
-    none = F.from_json(F.lit("[]"), "array<struct<start:long,rank:int,kind:string,end:long>>")
+    none = F.from_json(F.lit("[]"), _SPANS)
     return blobs.select("blob", F.col("todo").alias("scanned")).join(found, "blob", "left").select(
         "blob", "scanned", F.coalesce("spans", none).alias("spans")
     )
 
 
-def findings_by_path(docs: DataFrame, ledger: DataFrame, text_col: str = "text") -> DataFrame:
-    """Every row of ``docs`` with ``spans``: the findings of its content, by start and then rule.
+def findings_by_path(docs: DataFrame, ledger: DataFrame, text_col: str = "text", spans_col: str = "spans") -> DataFrame:
+    """Every row of ``docs`` with ``spans_col``: the findings (start, rank, kind, end) of its content, by start and then rule.
 
-    Rows stay as they are, repeated ones and ones with null ids included.
-    Spans of outdated rule versions stay until they are removed from the ledger.
+    Of each rule only the newest version that has seen a content counts there.  Rows stay as they are, repeated ones and ones
+    with null ids included; only a column that is named like ``spans_col`` gives way.
     """
-    known = ledger.groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
-    rows = contents(docs.drop("blob", "spans"), text_col)
-    return rows.join(known, "blob", "left").drop("blob")
+    known = ledger.groupBy("blob").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("_spans"), F.flatten(F.collect_list("scanned")).alias("_scanned")
+    )
+
+    def outdated(span):
+        version = F.substring_index
+        return F.exists("_scanned", lambda r: (version(r, "@", 1) == span["kind"]) & (version(r, "@", -1).cast("int") > span["version"]))
+
+    current = F.filter("_spans", lambda s: ~outdated(s))
+    found = F.transform(current, lambda s: F.struct(*(s[c].alias(c) for c in ("start", "rank", "kind", "end"))))
+    blob = F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)
+    rows = docs.drop(spans_col).withColumn("_blob", blob)
+    return rows.join(known.select(F.col("blob").alias("_blob"), found.alias(spans_col)), "_blob", "left").drop("_blob")
 
 
 def redact(docs: DataFrame, ledger: DataFrame, mark: str = "[secret]", text_col: str = "text") -> DataFrame:
@@ -108,6 +115,6 @@ def redact(docs: DataFrame, ledger: DataFrame, mark: str = "[secret]", text_col:
     def finish(done):
         return F.concat(F.array_join(done["parts"], ""), F.substring(text, done["upto"].cast("int") + 1, 2_000_000_000))
 
-    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, finish)).otherwise(text)
-    rows = findings_by_path(docs, ledger, text_col)
+    clean = F.when(F.size("_found") > 0, F.aggregate("_found", start, step, finish)).otherwise(text)
+    rows = findings_by_path(docs, ledger, text_col, "_found")
     return rows.withColumn(text_col, clean).select(*docs.columns)

@@ -20,7 +20,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """Documents that the classifier, learned from the folder's labels, scores 0.7 or more."""
     labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality_mil.learn_quality(labels, docs)
-    return quality_mil.score_quality(docs, model).where("score >= 0.7").select(*docs.columns)
+    return quality_mil.score_quality(docs, model, score_col="_quality").where("_quality >= 0.7").drop("_quality")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
