@@ -35,10 +35,11 @@ class WordIds:
     Holds for tokenizers that drop white space, never join two words and ignore case.  Words are told by their
     hashes over a block of texts, so that each is looked up once a block however often it stands there.  New
     words go to the tokenizer together, with a control character between them whose own id shows where each word's ids end.
-    When the known words take ``limit`` bytes, they are forgotten; words of over ``longest`` bytes are never kept.
+    Once the words met lately take half of ``limit`` bytes, those that were not met since the last time are
+    forgotten; words of over ``longest`` bytes are never kept.
     """
 
-    def __init__(self, path: str, limit: int = 200 << 20, longest: int = 64):
+    def __init__(self, path: str, limit: int = 64 << 20, longest: int = 64):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -48,6 +49,7 @@ class WordIds:
         self.limit, self.longest = limit, longest
         self.powers = Powers()
         self.known: dict[int, bytes] = {}
+        self.earlier: dict[int, bytes] = {}
         self.size = 0
         self.tails = {c: self.ids(c).tobytes() for c in ".,"}
 
@@ -75,17 +77,27 @@ class WordIds:
         found |= self.look_up(list(new.difference(bare)), _BORDER, self.tokenizer)
         return [found[core] + tail for core, tail in plain]
 
+    def keep(self, key: int, ids: bytes) -> None:
+        self.known[key] = ids
+        self.size += len(ids) + 160  # with what the dictionary itself takes
+
     def of(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit values; a null is an empty text."""
         texts = pc.fill_null(texts, "")
         whole = pc.match_substring_regex(texts, _WHOLE)
         block = words_of(pc.if_else(whole, "", texts), self.powers)
         hashes, first, place = np.unique(block.hashes, return_index=True, return_inverse=True)
-        if self.size > self.limit:
-            self.known, self.size = {}, 0
+        if 2 * self.size > self.limit:
+            self.known, self.earlier, self.size = {}, self.known, 0
         keys = hashes.tolist()
         ids = list(map(self.known.get, keys))
-        new = [i for i, x in enumerate(ids) if x is None]
+        new = []
+        for i in [i for i, x in enumerate(ids) if x is None]:
+            ids[i] = self.earlier.get(keys[i])
+            if ids[i] is None:
+                new.append(i)
+            else:
+                self.keep(keys[i], ids[i])
         if new:
             starts, ends = (x[first[new]].tolist() for x in (block.starts, block.ends))
             data = block.data.tobytes()
@@ -93,8 +105,7 @@ class WordIds:
             for i, a, b, found in zip(new, starts, ends, learned):
                 ids[i] = found
                 if b - a <= self.longest:
-                    self.known[keys[i]] = found
-                    self.size += len(found) + 160  # with what the dictionary itself takes
+                    self.keep(keys[i], found)
         flat = np.frombuffer(b"".join(ids), dtype="<u4")
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         begins = np.cumsum(lengths) - lengths
