@@ -2,7 +2,7 @@
 
 The covariance matrix is one grouped aggregate (d^2 ``covar_samp`` terms); the
 components come from ``pyspark.ml.feature.PCA``, whose d x d eigen problem is
-solved on the driver, so the dimension is checked against a cap first.
+solved on the driver; ``components`` serves rows that are too wide for that.
 """
 
 from __future__ import annotations
