@@ -39,7 +39,7 @@ class WordIds:
     forgotten; words of over ``longest`` bytes are never kept.
     """
 
-    def __init__(self, path: str, limit: int = 64 << 20, longest: int = 64):
+    def __init__(self, path: str, limit: int = 96 << 20, longest: int = 64):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
