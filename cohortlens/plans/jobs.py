@@ -23,6 +23,7 @@ from ..operators import pairs as PR
 from ..operators import profile as G
 from ..operators import select as B
 from ..operators.ids import dense_ids
+from ..operators.nearest_vectors import nearest_by_distance
 from ..session import cut_lineage
 from ..sources import sinks
 from ..sources.outputs import replace_output
@@ -122,6 +123,11 @@ def metadata_similarity_matrix(spark: SparkSession, data_dir: str, output_dir: s
     return _write_matrix(spark, elements, sim, "metadata_similarity", output_dir)
 
 
+def nearest_patients_by_scores(spark: SparkSession, data_dir: str, k: int = 10, metric: str = "euclidean") -> DataFrame:
+    """(id, rank, neighbour, distance): for every patient the ``k`` others with the nearest standardised CADD statistics."""
+    return nearest_by_distance(cadd_points(spark, data_dir, without_rejects=True), k, metric)
+
+
 # ---------------------------------------------------------------------------
 # Clustering jobs
 
