@@ -126,7 +126,13 @@ def piece_lengths(n: int, width: int) -> list[int]:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, width: int = 4096, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    width: int = 4096,
+    end_id: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    known_bytes: int = 96 << 20,
 ) -> DataFrame:
     """One row per piece, with its token ids as little-endian unsigned 32-bit values.
 
@@ -137,12 +143,13 @@ def pack_documents(
     gives no rows, and other columns of ``docs`` are ignored.  Sequence and batch
     numbers are unique but not dense: they start anew in a range of their own for
     each partition, so a task that runs again numbers its pieces the same way.
+    Each Python worker keeps up to ``known_bytes`` of words it has met; fewer cost time, not results.
     """
     if width & (width - 1):
         raise ValueError("width must be a power of two")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = once_a_process(("word ids", tokenizer_path), lambda: WordIds(tokenizer_path))
+        words = once_a_process(("word ids", tokenizer_path, known_bytes), lambda: WordIds(tokenizer_path, known_bytes))
         end = np.asarray([end_id], dtype="<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
         batch = sequence

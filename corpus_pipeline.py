@@ -40,8 +40,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token sequences of power-of-two lengths, none of which crosses documents."""
-    return packing.pack_documents(docs, tokenizer_file())
+    """Token sequences of power-of-two lengths, none of which crosses documents.
+
+    Workers of the earlier stages still hold memory, so those that pack keep fewer known words than they would alone.
+    """
+    return packing.pack_documents(docs, tokenizer_file(), known_bytes=32 << 20)
 
 
 STAGES = [
