@@ -11,6 +11,11 @@ PASS = "PASS"
 RARE_MAF = 0.01
 
 
+def passing(max_alleles: int = 2) -> Column:
+    """PASS filter and at most ``max_alleles`` alleles, whatever the gene and chromosome."""
+    return (F.col("filters") == F.lit(PASS)) & (F.col("allele_num") <= F.lit(max_alleles))
+
+
 def quality(chromosome: str = "22", max_alleles: int = 2) -> Column:
     """PASS filter, at most ``max_alleles`` alleles, a gene, on one chromosome (text compare)."""
     return (

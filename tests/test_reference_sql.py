@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from cohortlens.plans import gene_jobs as H
 from cohortlens.plans import jobs as J
 from cohortlens.plans import queries as Q
 from cohortlens.plans.oracles import reference_sql
-from cohortlens.streaming import curate, daily_load
+from cohortlens.streaming import catalogue, curate, daily_load
 
 from .compare import assert_same
 from .conftest import duck, odd_dir
@@ -68,6 +69,13 @@ QUERIES = {
     "align_variants_two_cohorts": J.align_variants_two_cohorts,
     "variant_similarity_matrix": J.variant_similarity_matrix,
     "metadata_similarity_matrix": J.metadata_similarity_matrix,
+    "gene_burden_by_cohort": H.gene_burden_by_cohort,
+    "phenotype_gene_links": H.phenotype_gene_links,
+    "candidate_variants": H.candidate_variants,
+    "matching_patients": H.matching_patients,
+    "disease_ancestry": H.disease_ancestry,
+    "sample_outliers": H.sample_outliers,
+    "variant_catalogue": catalogue.variant_catalogue,
     "daily_call_load": daily_load.daily_call_load,
     "curate_variant_calls": curate.curate_variant_calls,
 }
@@ -92,7 +100,9 @@ def test_matches_reference_sql(spark, sf001, name):
 ODD = ["filter_quality", "semi_join_cohort", "anti_join_rejects", "join_gene_list", "read_pedigree", "parse_terms",
        "read_clinical", "gene_list", "cadd_features", "impact_counts", "variant_counts", "first_allele",
        "superpopulation", "family_trios", "patient_variant_summary", "pair_variant_distance", "dbscan_flags",
-       "gene_panel_cohort_variants", "cohort_union", "connected_components"]
+       "gene_panel_cohort_variants", "cohort_union", "connected_components",
+       "gene_burden_by_cohort", "phenotype_gene_links", "candidate_variants", "matching_patients", "disease_ancestry",
+       "sample_outliers", "variant_catalogue"]
 
 
 @pytest.mark.skipif(odd_dir() is None, reason="no odd-row tables")
