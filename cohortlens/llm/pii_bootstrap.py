@@ -1,7 +1,8 @@
 """Find personal data by rules, then learn from the words around it where more stands.
 
 The rules' matches are seeds.  The two words before a seed form a lexical
-pattern, such as "reach me".  Patterns and what follows them, seeds and other
+pattern, such as "reach me".  So does the last of them alone, such as "passport", if in most places of
+the corpus a word with a digit or an @ follows it, so that common words teach nothing.  Patterns and what follows them, seeds and other
 identifier-like words, make a bipartite graph, which is scored in rounds: a pattern is as
 good as the mean of its instances, an instance as good as its best pattern, and
 seeds stay certain.  Patterns that end above a threshold and were seen with
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.spans import Pattern, located
+from cohortlens.llm.spans import Pattern, located, spaced
 from cohortlens.session import cut_lineage
 
 
@@ -68,19 +69,19 @@ KINDS = (
 #: An identifier-like word: letters at most at its front, then a digit and at least four more characters.
 INSTANCE = Pattern(
     "instance",
-    r"""(?<![^\x20\n("'=:])\p{L}{0,12}+[0-9][\p{L}0-9._:/+-]{4,80}+""",
+    r"""(?<![^\x20\n("'=:])\p{L}*+[0-9][\p{L}0-9._:/+-]{4,}+""",
     lambda text: text.rlike("[0-9]"),
 )
 
 
 def find_personal_data(
-    docs: DataFrame, min_score: float = 0.8, min_seeds: int = 5, rounds: int = 3, text_col: str = "text"
+    docs: DataFrame, min_score: float = 0.8, min_seeds: int = 5, rounds: int = 3, text_col: str = "text", min_share: float = 0.5
 ) -> DataFrame:
     """Every row of ``docs`` with ``base`` and ``learned``: arrays of (rank, start, end, kind).
 
     ``base`` holds the rules' matches by kind and start, ``learned`` what stands
     after patterns of at least ``min_score`` and ``min_seeds`` different seeds and
-    overlaps no match of a rule.  Both are empty where nothing is found, as for
+    overlaps no match of a rule.  A single word is a pattern if at least ``min_share`` of its places come before a digit or an @.  Both are empty where nothing is found, as for
     null and empty texts.  Repeated rows stay, equal texts are searched once, and
     an empty table gives no rows.
     """
@@ -90,10 +91,13 @@ def find_personal_data(
     blobs = digits.select(address.alias("blob"), text).dropDuplicates(["blob"])
     hits = cut_lineage(located(blobs, "blob", [*KINDS, INSTANCE]))
     base = hits.where("kind <> 'instance'")
-    candidates = cut_lineage(_with_context(hits))
+    contexts = cut_lineage(_with_context(hits))
+    words = _telling_words(docs.select(F.col(text_col).cast("string").alias("text")), contexts, min_seeds, min_share)
+    single = contexts.withColumn("pattern", _last_word()).join(words, "pattern", "left_semi")
+    candidates = cut_lineage(contexts.where("pattern LIKE '% %'").unionByName(single))
     known = candidates.groupBy("pattern", F.col("match").alias("instance")).agg(F.max("seed").alias("seed"))
     good = score_patterns(known, rounds).where((F.col("score") >= min_score) & (F.col("n_seeds") >= min_seeds))
-    learned = candidates.where("not seed").join(good.select("pattern"), "pattern", "left_semi")
+    learned = candidates.where("not seed").join(good.select("pattern"), "pattern", "left_semi").select("blob", "start", "end").distinct()
     rank = F.create_map(*[x for i, p in enumerate(KINDS) for x in (F.lit(p.kind), F.lit(i))])
     spans = base.select("blob", rank[F.col("kind")].alias("rank"), "start", "end", "kind").unionByName(
         learned.select("blob", F.lit(len(KINDS)).alias("rank"), "start", "end", F.lit("learned").alias("kind"))
@@ -122,11 +126,23 @@ def _with_context(hits: DataFrame) -> DataFrame:
     later = F.min(F.when(ruled, F.col("start"))).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     within = F.coalesce(earlier > F.col("start"), F.lit(False)) | (~ruled & F.coalesce(later == F.col("start"), F.lit(False)))
     seed = ruled | F.coalesce(later < F.col("end"), F.lit(False))
-    pattern = F.lower(F.regexp_extract("before", r"([^\x20\n]+[\x20\n]+[^\x20\n]+)[\x20\n(\"'=:]*$", 1))
-    rows = hits.withColumns({"within": within, "seed": seed, "pattern": pattern}).where("not within and pattern <> ''")
+    rows = hits.withColumns({"within": within, "seed": seed, "pattern": F.lower("before")}).where("not within and pattern <> ''")
     return rows.select("blob", "pattern", "match", "start", "end", "seed")
 
 
+def _last_word() -> Column:
+    return F.substring_index("pattern", " ", -1)
+
+
+def _telling_words(texts: DataFrame, contexts: DataFrame, min_seeds: int, min_share: float) -> DataFrame:
+    """(pattern): words before at least ``min_seeds`` different seeds that mostly stand before a digit or an @, in all texts."""
+    often = contexts.where("seed").groupBy(_last_word().alias("pattern")).agg(F.count_distinct("match").alias("n")).where(F.col("n") >= min_seeds)
+    words = F.split(F.trim(spaced(F.lower("text"))), " +")
+    places = texts.select(F.explode(F.arrays_zip(words.alias("pattern"), F.slice(words, 2, F.size(words)).alias("next"))).alias("w")).select("w.*")
+    telling = F.avg(F.coalesce(F.col("next").rlike("[0-9@]"), F.lit(False)).cast("double"))
+    return places.join(often, "pattern", "left_semi").groupBy("pattern").agg(telling.alias("share")).where(F.col("share") >= min_share).select("pattern")
+
+
 def score_patterns(edges: DataFrame, rounds: int = 3) -> DataFrame:
     """(pattern, score, n_seeds) from (pattern, instance, seed) with one row per distinct pair.
 

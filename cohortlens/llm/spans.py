@@ -14,6 +14,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# What separates the words around a match; all of it counts as a space.
+SEPARATORS = "\n(\"'=:"
+
+
+def spaced(text: Column) -> Column:
+    """``text`` with a space for every character that separates words."""
+    return F.translate(text, SEPARATORS, " " * len(SEPARATORS))
+
+
+def last_words(text: Column) -> Column:
+    """The last two words of ``text`` whatever their length, with one space between them."""
+    rest = F.rtrim(spaced(text))
+    last = F.substring_index(rest, " ", -1)
+    return F.ltrim(F.concat(F.substring_index(F.rtrim(F.left(rest, F.length(rest) - F.length(last))), " ", -1), F.lit(" "), last))
+
+
 @dataclass(frozen=True)
 class Pattern:
     """An expression, a cheap test that any text with a match passes, and the test a match must pass."""
@@ -28,7 +44,7 @@ def located(texts: DataFrame, key: str, patterns: list[Pattern], only: Column |
     """(key, kind, start, end, match, before): leftmost non-overlapping matches that are accepted.
 
     ``texts`` has one row per ``key`` and the column ``text``.  Positions count
-    code points, ``end`` is exclusive, ``before`` holds up to 80 characters
+    code points, ``end`` is exclusive, ``before`` holds the last two words
     between a match and the one before it.  ``only``, an array of kinds, restricts
     what is looked for in a row.  A match that fails ``accept`` is dropped and its
     characters are not searched again.
@@ -47,7 +63,7 @@ def located(texts: DataFrame, key: str, patterns: list[Pattern], only: Column |
     by_kind = texts.select(key, F.explode(F.array(*looked_for)).alias("f")).where("size(f.matches) > 0")
     rows = by_kind.select(key, "f.kind", F.posexplode(F.arrays_zip("f.matches", "f.gaps")).alias("i", "m"))
     rows = rows.where("m.matches is not null").select(
-        key, "kind", "i", F.col("m.matches").alias("match"), F.length("m.gaps").alias("gap"), F.right("m.gaps", F.lit(80)).alias("before")
+        key, "kind", "i", F.col("m.matches").alias("match"), F.length("m.gaps").alias("gap"), last_words(F.col("m.gaps")).alias("before")
     )
     before = Window.partitionBy(key, "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     length = F.length("match").cast("long")
