@@ -140,7 +140,8 @@ def _telling_words(texts: DataFrame, contexts: DataFrame, min_seeds: int, min_sh
     words = F.split(F.trim(spaced(F.lower("text"))), " +")
     places = texts.select(F.explode(F.arrays_zip(words.alias("pattern"), F.slice(words, 2, F.size(words)).alias("next"))).alias("w")).select("w.*")
     telling = F.avg(F.coalesce(F.col("next").rlike("[0-9@]"), F.lit(False)).cast("double"))
-    return places.join(often, "pattern", "left_semi").groupBy("pattern").agg(telling.alias("share")).where(F.col("share") >= min_share).select("pattern")
+    shares = places.groupBy("pattern").agg(telling.alias("share"))  # before the join, so that words are counted where they are read
+    return shares.where(F.col("share") >= min_share).join(often, "pattern", "left_semi").select("pattern")
 
 
 def score_patterns(edges: DataFrame, rounds: int = 3) -> DataFrame:
