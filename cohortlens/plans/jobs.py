@@ -312,6 +312,26 @@ def cast_threshold_sweep(
     return spark.read.parquet(path)
 
 
+def cast_clinical_diagnosis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """CAST over clinical visits by their symptoms, at the threshold that agrees best with the diagnoses.
+
+    The similarity of two visits is 1 - distance / largest distance.  Returns (visit_id, label, cluster, threshold,
+    rand_index) and writes every threshold tried with its Rand index and number of clusters.
+    """
+    visits = cut_lineage(clinical_vectors(spark, data_dir))
+    distances = cut_lineage(PR.pair_distances(visits, key="visit_id"))
+    far = distances.agg(F.max("dist")).first()[0] or 0.0
+    near = distances.select("id1", "id2", (1.0 - F.col("dist") / far if far else F.lit(1.0)).alias("sim"))
+    matrix = near.unionByName(near.select(F.col("id2").alias("id1"), F.col("id1").alias("id2"), "sim"))
+    labels = visits.select(F.col("visit_id").alias("id"), "label")
+    threshold, score, clusters, tried = CAST.sweep(matrix, labels.select("id"), labels)
+    log = spark.createDataFrame(tried, "round int, threshold double, rand_index double, n_clusters long")
+    replace_output(spark, "cast_clinical_thresholds", lambda p: sinks.write_table(log.coalesce(1), p), output_dir)
+    return clusters.join(labels, "id").select(
+        F.col("id").alias("visit_id"), "label", "cluster", F.lit(threshold).alias("threshold"), F.lit(score).alias("rand_index")
+    )
+
+
 def dbscan_cadd_clustering(spark: SparkSession, data_dir: str, eps: float = 0.5, min_points: int = 5, output_dir: str | None = None) -> DataFrame:
     pts = cadd_points(spark, data_dir, without_rejects=True)
     res = D.dbscan(pts, eps, min_points, dims=3)

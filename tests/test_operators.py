@@ -354,6 +354,7 @@ def test_sweep_finds_the_separating_threshold(spark):
     assert best_s == 1.0
     got = {r["id"]: r["cluster"] for r in clustering.collect()}
     assert got == {i: block(i) for i in ids}
-    assert all(s <= best_s for _, _, s in log)
-    grid = [t for number, t, _ in log if number == 0]
+    assert all(s <= best_s for _, _, s, _ in log)
+    assert {n for _, _, s, n in log if s == 1.0} == {2}
+    grid = [t for number, t, _, _ in log if number == 0]
     assert len(grid) == 21 and grid[0] == 0.05 and grid[-1] == pytest.approx(0.92)
