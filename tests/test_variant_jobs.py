@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.operators import pairs as PR
 from cohortlens.operators.components import principal_coordinates
 from cohortlens.operators.nearest import nearest_by_alleles
 from cohortlens.plans import jobs as J
@@ -54,6 +55,23 @@ def test_nearest_patients_meet_brute_force(spark, block, width):
     assert found == _brute_nearest(calls, 4)
 
 
+def test_distances_of_all_pairs_are_not_shuffled(spark):
+    calls = _calls(random.Random(4), 40, 3) | {"Q1": {999: "A"}}
+    rows = [(p, pos, a) for p, own in calls.items() for pos, a in own.items()]
+    df = spark.createDataFrame(rows, "patient string, pos int, allele string")
+    patients = spark.createDataFrame([(p,) for p in [*calls, "Q2"]], "patient string")
+    distances = PR.dense_variant_distance(df, patients, block=16)
+    assert "Join" not in distances._jdf.queryExecution().optimizedPlan().toString()
+    want = {}
+    for p, q in itertools.combinations(sorted([*calls, "Q2"]), 2):
+        a, b = calls.get(p, {}), calls.get(q, {})
+        either = len(a.keys() | b.keys())
+        want[p, q] = (either - sum(b.get(pos) == x for pos, x in a.items())) / either
+    assert {(r["id1"], r["id2"]): r["dist"] for r in distances.collect()} == want
+    farthest = min(want, key=lambda pair: (-want[pair], pair))
+    assert tuple(PR.least_similar_pair(distances).first()) == (*farthest, -want[farthest])
+
+
 def test_components_agree_with_numpy(spark):
     rng = np.random.default_rng(2)
     groups = rng.random((4, 900)) < 0.15
