@@ -1,14 +1,11 @@
 """The patients with the most similar alleles, exactly and without a table of all pairs.
 
-Patients are cut into blocks, and a task compares two blocks.  It reads their alleles in chunks of
-positions, adds up shared positions and equal alleles of all pairs as products of 0/1
-matrices, and at the end returns only each patient's nearest.  So the output grows with the patients and
-the number wanted, and a task's memory with the block and the chunk.
+A task compares two blocks of patients (``gram_kernel``) and returns only each patient's nearest.  So the
+output grows with the patients and the number wanted.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator
 
@@ -19,81 +16,49 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .gram_kernel import Counts, compare_patients
 from .ids import dense_ids
 
 _FOUND = "pid long, other long, distance double, shared long"
 
 
-def _products(side: np.ndarray, row: np.ndarray, column: np.ndarray, block: int) -> np.ndarray:
-    """Ones that each row of the first side and each of the second have in common columns."""
-    column = np.unique(column, return_inverse=True)[1]
-    width = int(column.max()) + 1
-    one, two = (np.zeros((block, width), dtype=np.float32) for _ in range(2))
-    one[row[side == 0], column[side == 0]] = 1
-    two[row[side == 1], column[side == 1]] = 1
-    return one @ two.T
-
-
-def _best(distance: np.ndarray, shared: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the ``k`` smallest distances in each row, ties to the smaller column."""
-    order = np.argsort(np.where(shared > 0, distance, np.inf), axis=1, kind="stable")[:, :k]
-    rows = np.repeat(np.arange(len(order)), order.shape[1])
-    columns = order.ravel()
-    found = shared[rows, columns] > 0
-    return rows[found], columns[found]
-
-
-def _compare(block: int, k: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, chunk, waiting = None, None, []
-        held = shared = equal = None
-
-        def add() -> None:
-            nonlocal waiting
-            if waiting:
-                side, row, pos, allele = (np.concatenate(c) for c in zip(*waiting))
-                held[:] += _products(side, row, pos, block).astype(np.int64)
-                equal[:] += _products(side, row, allele, block).astype(np.int64)
-                np.add.at(shared, (side, row), 1)
-                waiting = []
-
-        def nearest() -> Iterator[pa.RecordBatch]:
-            one, two = pair
-            either = shared[0][:, None] + shared[1][None, :] - held
-            distance = (either - equal) / np.maximum(either, 1)
-            matches = equal.copy()
-            if one == two:
-                np.fill_diagonal(matches, 0)
-            for left, right, d, m in ((one, two, distance, matches), (two, one, distance.T, matches.T))[: 1 if one == two else 2]:
-                r, c = _best(d, m, k)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (left * block + r, right * block + c, d[r, c], m[r, c])], names=["pid", "other", "distance", "shared"])
-
-        for batch in batches:
-            columns = [batch.column(i).to_numpy() for i in range(7)]
-            one, two, part = columns[:3]
-            borders = np.flatnonzero((one[1:] != one[:-1]) | (two[1:] != two[:-1]) | (part[1:] != part[:-1])) + 1
-            for a, b in zip([0, *borders.tolist()], [*borders.tolist(), len(one)]):
-                if a == b:
-                    continue
-                if (one[a], two[a]) != pair:
-                    if pair:
-                        add()
-                        yield from nearest()
-                    pair, chunk = (int(one[a]), int(two[a])), part[a]
-                    held, equal = (np.zeros((block, block), dtype=np.int64) for _ in range(2))
-                    shared = np.zeros((2, block), dtype=np.int64)
-                elif part[a] != chunk:
-                    add()
-                    chunk = part[a]
-                waiting.append(tuple(c[a:b] for c in columns[3:]))
-        if pair:
-            add()
-            yield from nearest()
-
-    return compare
-
-
-def nearest_by_alleles(alleles: DataFrame, k: int = 10, block: int = 512, width: int = 8192) -> DataFrame:
+def _best(distance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` smallest finite distances in each row, ties to the smaller column."""
+    if k < distance.shape[1]:
+        near = distance <= np.partition(distance, k - 1, axis=1)[:, k - 1 : k]
+    else:
+        near = np.ones(distance.shape, dtype=bool)
+    rows, columns = np.nonzero(near & np.isfinite(distance))
+    order = np.lexsort((columns, distance[rows, columns], rows))
+    rows, columns = rows[order], columns[order]
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return rows[place < k], columns[place < k]
+
+
+def _nearest(k: int):
+    def emit(block: int):
+        def nearest(counts: Counts) -> Iterator[pa.RecordBatch]:
+            sides = [(counts.one, counts.two, counts.sizes, counts.shared, counts.equal)]
+            if counts.one == counts.two:
+                np.fill_diagonal(counts.equal, 0)
+            else:
+                sides.append((counts.two, counts.one, counts.sizes[::-1], counts.shared.T, counts.equal.T))
+            for own, other, sizes, held, equal in sides:
+                for start in range(0, block, 256):
+                    rows = slice(start, start + 256)
+                    same = equal[rows]
+                    either = sizes[0][rows, None] + sizes[1][None, :] - held[rows]
+                    distance = np.where(same > 0, (either - same) / np.maximum(either, 1), np.inf)
+                    r, c = _best(distance, k)
+                    found = own * block + start + r, other * block + c, distance[r, c], same[r, c].astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["pid", "other", "distance", "shared"])
+
+        return nearest
+
+    return emit
+
+
+def nearest_by_alleles(alleles: DataFrame, k: int = 10, block: int | None = None, width: int = 8192) -> DataFrame:
     """(id, rank, neighbour, distance, shared): for each patient the ``k`` others with the smallest distance.
 
     ``alleles`` has one allele per patient and position.  With u positions where either of two has one, and shared those where
@@ -101,19 +66,7 @@ def nearest_by_alleles(alleles: DataFrame, k: int = 10, block: int = 512, width:
     """
     alleles = cut_lineage(alleles)
     ids = cut_lineage(dense_ids(alleles, "patient", id_column="pid"))
-    n = ids.count()
-    blocks = max(1, math.ceil(n / block))
-    chunks = max(1, math.ceil(alleles.select("pos").distinct().count() / width))
-    own = F.floor(F.col("pid") / block).cast("long")
-    rows = alleles.join(ids, "patient").select(
-        own.alias("own"), F.pmod(F.xxhash64("pos"), chunks).cast("long").alias("chunk"), (F.col("pid") - own * block).alias("row"),
-        F.col("pos").cast("long").alias("pos"), F.xxhash64("pos", "allele").alias("allele"),
-    )
-    one = rows.select(F.col("own").alias("one"), F.explode(F.sequence("own", F.lit(blocks - 1).cast("long"))).alias("two"), "chunk", F.lit(0).alias("side"), "row", "pos", "allele")
-    two = rows.select(F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("one"), F.col("own").alias("two"), "chunk", F.lit(1).alias("side"), "row", "pos", "allele")
-    pairs = one.unionByName(two)
-    dealt = pairs.repartition(blocks * (blocks + 1) // 2, "one", "two").sortWithinPartitions("one", "two", "chunk")
-    found = dealt.mapInArrow(_compare(block, k), _FOUND)
+    found = compare_patients(alleles, _nearest(k), _FOUND, block=block, width=width)
     order = Window.partitionBy("pid").orderBy("distance", "other")
     best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     names = ids.select(F.col("pid").alias("other"), F.col("patient").alias("neighbour"))
