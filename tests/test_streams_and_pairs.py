@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from cohortlens.operators import pairs
+from cohortlens.operators.features import patient_position_frame
 from cohortlens.streaming.curate import curate_variant_calls
 from cohortlens.streaming.daily_load import daily_call_load
 
@@ -39,3 +40,19 @@ def test_pair_join_spreads_with_the_number_of_elements(spark):
         return found.rdd.getNumPartitions()
 
     assert tasks(40) < tasks(400) < tasks(9000)
+
+
+def _plan(df, kind="executedPlan"):
+    return getattr(df._jdf.queryExecution(), kind)().toString()
+
+
+
+def test_position_frame_joins_nothing_after_its_tiles(spark):
+    rows = [("a", 1, "C"), ("a", 1, "A"), ("a", 2, "T"), ("b", 2, None), ("c", None, "G"), ("c", 3, "G")]
+    frame = patient_position_frame(spark.createDataFrame(rows, "patient string, pos int, alternative string"), tiles=2)
+    first = next(line for line in _plan(frame, "optimizedPlan").splitlines() if "Join" in line)
+    assert "_a#" in first
+    called = {("a", 1): "A", ("a", 2): "T", ("c", 3): "G"}
+    want = {(p, pos, called.get((p, pos))) for p in "abc" for pos in (1, 2, 3, None)}
+    found = [tuple(r) for r in frame.collect()]
+    assert len(found) == 12 and set(found) == want
