@@ -2,10 +2,10 @@
 
 Validation: call_id, patient and pos present, chr one of 1..22, X, Y, MT,
 impact one of the four levels, consensus_maf in [0, 1] when present.  Invalid
-rows go to the quarantine log; valid rows are reduced to their latest
-``loaded_at`` per ``call_id`` inside the batch and appended to the change
-log.  The curated table is the latest version per call over the whole log, so
-late and out-of-order deliveries are merged whatever order they arrive in.
+rows go to the quarantine log; valid rows are appended to the change log as they
+are.  The curated table is the latest version per call over the whole log, so
+late and out-of-order deliveries are merged whatever order they arrive in, and
+whole rows are shuffled and sorted once.
 """
 
 from __future__ import annotations
@@ -43,8 +43,7 @@ def curate_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_
     def handle(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.withColumn("_ok", valid_call())
         L.write_batch(flagged.where(~F.col("_ok")).drop("_ok"), quarantine, batch_id)
-        valid = flagged.where(F.col("_ok")).select(*columns)
-        L.write_batch(L.pick_per_key(valid, "call_id", ["loaded_at"], latest=True).select(*columns), changes, batch_id)
+        L.write_batch(flagged.where(F.col("_ok")).select(*columns), changes, batch_id)
 
     stream = L.file_stream(spark, source, VARIANT_CALLS, max_files_per_trigger)
     L.run(stream, handle, f"{out_dir}/_checkpoint")
@@ -53,7 +52,8 @@ def curate_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_
 def compact(spark: SparkSession, out_dir: str) -> DataFrame:
     columns = [f.name for f in VARIANT_CALLS.fields]
     log = L.read_log(spark, f"{out_dir}/changes", VARIANT_CALLS).select(*columns)
-    return L.pick_per_key(log, "call_id", ["loaded_at"], latest=True).select(*columns)
+    # Dealt by call first, the rows need no sort of their own before the shuffle.
+    return L.pick_per_key(log.repartition("call_id"), "call_id", ["loaded_at"], latest=True).select(*columns)
 
 
 def curate_variant_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from cohortlens.operators import pairs
 from cohortlens.operators.features import patient_position_frame
-from cohortlens.streaming.curate import curate_variant_calls
+from cohortlens.streaming.curate import compact, curate_variant_calls
 from cohortlens.streaming.daily_load import daily_call_load
 
 
@@ -46,6 +48,11 @@ def _plan(df, kind="executedPlan"):
     return getattr(df._jdf.queryExecution(), kind)().toString()
 
 
+def test_curation_sorts_whole_rows_once(spark, tiny, tmp_path):
+    curate_variant_calls(spark, tiny, str(tmp_path))
+    (out,) = tmp_path.glob("curated_calls-*")
+    assert len(re.findall(r"\bSort \[", _plan(compact(spark, str(out))))) == 1
+
 
 def test_position_frame_joins_nothing_after_its_tiles(spark):
     rows = [("a", 1, "C"), ("a", 1, "A"), ("a", 2, "T"), ("b", 2, None), ("c", None, "G"), ("c", 3, "G")]
