@@ -63,3 +63,11 @@ def test_position_frame_joins_nothing_after_its_tiles(spark):
     want = {(p, pos, called.get((p, pos))) for p in "abc" for pos in (1, 2, 3, None)}
     found = [tuple(r) for r in frame.collect()]
     assert len(found) == 12 and set(found) == want
+
+
+def test_both_ends_of_a_scale_come_from_one_pass(spark):
+    raw = spark.createDataFrame([(1, 2, -4.0), (1, 3, -1.0), (1, 1, 0.0)], "id1 int, id2 int, raw double")
+    for scaled, want in ((pairs.scale_max_min(raw), [0.0, 0.75, 1.0]), (pairs.scale_tight(raw, margin=1.0), [0.0, 0.75, 1.0])):
+        lines = re.sub(r"#\d+", "", _plan(scaled, "optimizedPlan")).splitlines()
+        assert len({line.strip(" :+-") for line in lines if "Aggregate [" in line}) == 1
+        assert [r["sim"] for r in scaled.orderBy("sim").collect()] == want
