@@ -12,6 +12,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.operators import cast as CAST
 from cohortlens.operators import dbscan as D
@@ -19,6 +20,7 @@ from cohortlens.operators import evaluate as E
 from cohortlens.operators import kmeans as K
 from cohortlens.operators import pairs as PR
 from cohortlens.operators import pca as PCA
+from cohortlens.operators import vector_similarity
 from cohortlens.operators.graph import connected_components
 from cohortlens.operators.ids import dense_ids
 
@@ -178,6 +180,29 @@ def test_cast_on_overlapping_groups_and_copies(spark):
         assert len({r["head"] for r in found if r["threshold"] == t and r["id"] in (3, *range(40, 45))}) == 1
 
 
+def test_cast_by_vectors_needs_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(vector_similarity, "STRIP", 12)
+    monkeypatch.setattr(vector_similarity, "BATCH", 5)
+    rng = np.random.default_rng(8)
+    points = np.concatenate([rng.normal(c, 0.5, size=(15, 2)) for c in (0.0, 1.5, 3.0)])
+    points[30:] = points[3:18]  # copies
+    similar = vector_similarity.VectorSimilarity(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id INT, features ARRAY<DOUBLE>"), dims=2)
+    assert similar.points.count() == 30 and similar.strips == 3
+    far = np.linalg.norm(points[:, None] - points[None], axis=2)
+    thresholds = [0.5, 0.8, 1.0]
+    found = CAST.cast_by(similar, thresholds).collect()
+    clusters = _check_clusters(1 - far / far.max(), found, thresholds)
+    heads = {(r["threshold"], r["id"]): r["head"] for r in found}
+    assert all(heads[t, i + 30] == heads[t, i + 3] for t in thresholds for i in range(15))
+    assert len({head for t, head in clusters if t == 1.0}) == 30
+
+
+def test_cast_by_vectors_without_distances(spark):
+    for n in (0, 1, 3):
+        alike = spark.range(n).select("id", F.array(F.lit(0.5), F.lit(2.0)).alias("features"))
+        assert sorted(tuple(r) for r in CAST.cast_by(vector_similarity.VectorSimilarity(alike, dims=2), [0.5]).collect()) == [(0.5, i, 0) for i in range(n)]
+
+
 def test_cast_takes_in_an_element_far_from_the_start(spark):
     # Element 6 is close to all but the one that starts the cluster, for having most neighbours.
     sim = np.full((8, 8), 0.9)
