@@ -121,9 +121,10 @@ def test_variant_clusters_keep_their_promises(spark, tiny, folder):
     assert rows[patients[0]]["rand_disease"] == pytest.approx(sum((a["cluster"] == b["cluster"]) == (a["disease"] == b["disease"]) for a, b in pairs) / len(pairs))
 
 
-def test_metadata_clusters_are_full_and_tight(spark, tiny):
+def test_metadata_clusters_are_full_and_tight(spark, tiny, monkeypatch):
     from cohortlens.plans.inputs import cadd_points
 
+    monkeypatch.setattr(J.CAST, "StoredSimilarity", None)  # no table of pairs is made
     points = {r["id"]: np.array(r["features"]) for r in cadd_points(spark, tiny, without_rejects=True).collect()}
     found = {r["id"]: r["cluster"] for r in J.cast_metadata_clusters(spark, tiny).collect()}
     ids = sorted(points)
