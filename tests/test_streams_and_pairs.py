@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 
+import pytest
+
 from cohortlens.operators import pairs
 from cohortlens.operators.features import patient_position_frame
 from cohortlens.streaming.curate import compact, curate_variant_calls
@@ -71,3 +74,17 @@ def test_both_ends_of_a_scale_come_from_one_pass(spark):
         lines = re.sub(r"#\d+", "", _plan(scaled, "optimizedPlan")).splitlines()
         assert len({line.strip(" :+-") for line in lines if "Aggregate [" in line}) == 1
         assert [r["sim"] for r in scaled.orderBy("sim").collect()] == want
+
+
+def test_similarities_are_written_as_they_are_made(spark, tmp_path):
+    points = [[0.1 * i * i, 3.0 - i] for i in range(11)]
+    vectors = spark.createDataFrame(list(enumerate(points)), "id LONG, features ARRAY<DOUBLE>")
+    found = pairs.pairs_by_row(vectors, rows=2, width=4)
+    assert sorted((r["id1"], r["id2"]) for r in found.collect()) == [(a, b) for a in range(11) for b in range(11)]
+    assert found.rdd.getNumPartitions() == 6 * 3
+    far = {(a, b): math.dist(points[a], points[b]) for a in range(11) for b in range(11)}
+    matrix = pairs.similarity_of_vectors(vectors, dims=2)
+    assert {(r["id1"], r["id2"]): r["sim"] for r in matrix.collect()} == pytest.approx({k: 1 - d / max(far.values()) for k, d in far.items()})
+    # Nothing that grows with the pairs is shuffled: the join is the last step.
+    plan = matrix._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("ShuffledHashJoin") < plan.index("Exchange")
