@@ -20,7 +20,7 @@ from cohortlens.operators import evaluate as E
 from cohortlens.operators import kmeans as K
 from cohortlens.operators import pairs as PR
 from cohortlens.operators import pca as PCA
-from cohortlens.operators import vector_similarity
+from cohortlens.operators import allele_similarity, vector_similarity
 from cohortlens.operators.graph import connected_components
 from cohortlens.operators.ids import dense_ids
 
@@ -203,6 +203,29 @@ def test_cast_by_vectors_without_distances(spark):
         assert sorted(tuple(r) for r in CAST.cast_by(vector_similarity.VectorSimilarity(alike, dims=2), [0.5]).collect()) == [(0.5, i, 0) for i in range(n)]
 
 
+def test_cast_by_alleles_needs_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(allele_similarity, "HELD", 500)
+    monkeypatch.setattr(allele_similarity, "TILE", 7)
+    monkeypatch.setattr(vector_similarity, "BATCH", 5)
+    rng = random.Random(5)
+    alleles = {i: {pos: rng.choice("CCG") for pos in range(12) if rng.random() < (0.8 if pos % 3 == i % 3 else 0.2)} for i in range(40)}
+    alleles[7] = {}
+    alleles[8][None] = alleles[9][None] = "T"
+    rows = [(i, pos, allele) for i, held in alleles.items() for pos, allele in held.items()]
+    for some in (range(40), [i for i in range(40) if alleles[i].get(0) and i % 3 == 0]):  # the latter all share a position
+        patients = spark.createDataFrame([(i,) for i in some], "patient int")
+        similar = allele_similarity.AlleleSimilarity(spark.createDataFrame([r for r in rows if r[0] in some], "patient int, pos int, allele string"), patients)
+        far = np.zeros((len(some), len(some)))
+        for (i, a), (j, b) in itertools.permutations(enumerate(some), 2):
+            either, equal = len({*alleles[a], *alleles[b]}), len(alleles[a].items() & alleles[b].items())
+            far[i, j] = (either - equal) / either if either else 1.0
+        assert similar.largest == far.max() and (len(some) < 40 or similar.strips == 4)
+        sim, thresholds = 1 - far / far.max(), [0.2, 0.4]
+        place = {p: i for i, p in enumerate(some)}
+        found = [{"threshold": r["threshold"], "id": place[r["id"]], "head": r["head"]} for r in CAST.cast_by(similar, thresholds).collect()]
+        _check_clusters(sim, found, thresholds)
+
+
 def test_cast_takes_in_an_element_far_from_the_start(spark):
     # Element 6 is close to all but the one that starts the cluster, for having most neighbours.
     sim = np.full((8, 8), 0.9)
