@@ -6,6 +6,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.operators import pairs
 from cohortlens.operators.features import patient_position_frame
@@ -76,6 +77,16 @@ def test_both_ends_of_a_scale_come_from_one_pass(spark):
         assert [r["sim"] for r in scaled.orderBy("sim").collect()] == want
 
 
+def test_pairs_in_the_order_of_a_value_take_little_room(spark, tmp_path):
+    few = spark.createDataFrame([("a", 2.0), ("b", 1.0), ("c", 2.0)], "id string, n double")
+    found = pairs.pairs_by_value(few, "n")
+    n = {"a": 2.0, "b": 1.0, "c": 2.0}
+    assert sorted((r["id1"], r["n1"], r["id2"], r["n2"]) for r in found.collect()) == [(a, n[a], b, n[b]) for a in "abc" for b in "abc"]
+    many = spark.range(3000).select(F.format_string("p%05d", "id").alias("id"), (F.xxhash64("id") % 200).cast("double").alias("n"))
+    pairs.pairs_by_value(many, "n").select("id1", "id2", F.abs(F.col("n1") - F.col("n2")).alias("far")).write.parquet(f"{tmp_path}/pairs")
+    assert sum(p.stat().st_size for p in tmp_path.glob("pairs/*.parquet")) < 0.5 * 3000 * 3000
+
+
 def test_similarities_are_written_as_they_are_made(spark, tmp_path):
     points = [[0.1 * i * i, 3.0 - i] for i in range(11)]
     vectors = spark.createDataFrame(list(enumerate(points)), "id LONG, features ARRAY<DOUBLE>")
